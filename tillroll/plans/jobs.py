@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import clean as C
 from tillroll.operators import kpi as K
+from tillroll.operators import segments as G
 from tillroll.plans.store import cleaned_lines, store_table
 from tillroll.sources.tables import read_invoice_lines
 
@@ -170,3 +171,40 @@ def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.weekday_hour_orders(_sales(spark, data_dir))
+
+
+# RFM segments
+
+
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.rfm_metrics(_known(spark, data_dir))
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM segment table, stored ordered by customer id."""
+    return store_table(spark, G.rfm_segments(_known(spark, data_dir)), "rfm_segments")
+
+
+def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.rfm_segments(_known(spark, data_dir))
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.segment_summary(_segments(spark, data_dir))
+
+
+def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.segment_counts(_segments(spark, data_dir))
+
+
+def segment_multiple(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.segment_multiple(_segments(spark, data_dir))
+
+
+def segment_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    known = _known(spark, data_dir)
+    return G.segment_revenue_by_month(known, G.rfm_segments(known))
+
+
+def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.rfm_monthly_snapshots(_known(spark, data_dir))
