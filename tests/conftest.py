@@ -65,7 +65,7 @@ def oracle_for(folder: str) -> Oracle:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

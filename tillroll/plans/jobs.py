@@ -8,10 +8,13 @@ own folder (see ``tillroll.session``) and return the stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import clean as C
 from tillroll.operators import kpi as K
+from tillroll.operators import distribution as V
 from tillroll.operators import segments as G
+from tillroll.operators import stats as T
 from tillroll.plans.store import cleaned_lines, store_table
 from tillroll.sources.tables import read_invoice_lines
 
@@ -208,3 +211,51 @@ def segment_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.rfm_monthly_snapshots(_known(spark, data_dir))
+
+
+# Distributions and statistics
+
+
+def trimmed_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.trim_outliers(_sales(spark, data_dir))
+
+
+def clipped_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.clipped_line_revenue(_sales(spark, data_dir))
+
+
+def line_revenue_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.line_revenue_distribution(_sales(spark, data_dir))
+
+
+def revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.revenue_histogram(_sales(spark, data_dir))
+
+
+def revenue_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.revenue_box_stats(_sales(spark, data_dir))
+
+
+def order_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.order_frequency_histogram(K.purchase_frequency(_known(spark, data_dir)))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.correlation_matrix(_sales(spark, data_dir))
+
+
+def uk_order_value_ttest(spark: SparkSession, data_dir: str, country: str = "United Kingdom") -> DataFrame:
+    orders = K.order_values(_sales(spark, data_dir))
+    return T.welch_test(orders, "order_value", F.col("country") == country)
+
+
+def revenue_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.ols_fit(V.trim_outliers(_sales(spark, data_dir)))
+
+
+def ols_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.ols_inference(V.trim_outliers(_sales(spark, data_dir)))
+
+
+def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.ols_diagnostics(V.trim_outliers(_sales(spark, data_dir)))
