@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import clean as C
 from tillroll.operators import kpi as K
+from tillroll.operators import concentration as P
 from tillroll.operators import distribution as V
+from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
 from tillroll.plans.store import cleaned_lines, store_table
@@ -259,3 +261,61 @@ def ols_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.ols_diagnostics(V.trim_outliers(_sales(spark, data_dir)))
+
+
+# Revenue concentration
+
+
+def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.pareto_curve(_sales(spark, data_dir))
+
+
+def pareto_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.pareto_threshold(_sales(spark, data_dir))
+
+
+def top_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.top_k_share(_sales(spark, data_dir))
+
+
+# Profiling of the raw export and checks of the cleaned lines
+
+
+def size_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.size_gate(read_invoice_lines(spark, data_dir))
+
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.schema_profile(read_invoice_lines(spark, data_dir))
+
+
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.numeric_profile(read_invoice_lines(spark, data_dir))
+
+
+def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.text_profile(read_invoice_lines(spark, data_dir))
+
+
+def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.missing_report(read_invoice_lines(spark, data_dir))
+
+
+def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.quality_issues(read_invoice_lines(spark, data_dir))
+
+
+def critical_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.critical_nulls(cleaned_lines(spark, data_dir))
+
+
+def date_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.date_span(cleaned_lines(spark, data_dir))
+
+
+def example_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.example_rows(read_invoice_lines(spark, data_dir))
+
+
+def example_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.example_values(cleaned_lines(spark, data_dir))
