@@ -86,7 +86,7 @@ SELECT 'Champions' AS segment_a, 'At Risk' AS segment_b, mean_a, mean_b, mean_a
 
 SEGMENT_REVENUE_BY_MONTH_SQL = f"""
 WITH {POPULATIONS_SQL},
-seg AS ({RFM_SEGMENTS_SQL.replace("WITH ", "WITH _unused AS (SELECT 1), ", 1)})
+seg AS ({RFM_SEGMENTS_SQL})
 SELECT seg.segment, k.year, k.month, printf('%04d-%02d', k.year, k.month) AS period,
        CAST(sum(k.revenue) AS DOUBLE) AS revenue, CAST(count(DISTINCT k.invoice) AS BIGINT) AS orders,
        CAST(count(DISTINCT k.customer_id) AS BIGINT) AS customers

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tillroll.operators import clean as C
 from tillroll.operators import kpi as K
 from tillroll.operators import concentration as P
+from tillroll.operators import dashboard as B
 from tillroll.operators import distribution as V
 from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
 from tillroll.plans.store import cleaned_lines, store_table
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.sources.tables import read_dashboard_slices, read_invoice_lines
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,3 +320,32 @@ def example_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def example_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.example_values(cleaned_lines(spark, data_dir))
+
+
+# Dashboard views per saved slice
+
+
+def _sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = cleaned_lines(spark, data_dir)
+    segments = G.rfm_segments(C.select_population(lines, "known"))
+    return B.slice_lines(lines, read_dashboard_slices(spark, data_dir), segments)
+
+
+def dashboard_slice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.dashboard_slice_lines(_sliced(spark, data_dir))
+
+
+def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.dashboard_overview(_sliced(spark, data_dir))
+
+
+def dashboard_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.dashboard_geography(_sliced(spark, data_dir))
+
+
+def dashboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.dashboard_products(_sliced(spark, data_dir))
+
+
+def dashboard_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.dashboard_segments(_sliced(spark, data_dir))
