@@ -19,7 +19,8 @@ from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
 from tillroll.plans.store import cleaned_lines, store_table
-from tillroll.sources.tables import read_dashboard_slices, read_invoice_lines
+from tillroll.sources import drops as drops_source
+from tillroll.sources.tables import read_dashboard_slices, read_invoice_drops, read_invoice_lines
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,3 +350,13 @@ def dashboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.dashboard_segments(_sliced(spark, data_dir))
+
+
+# Landed export files
+
+
+def ingest_invoice_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every landed file; store parsed rows and quarantined records; return the parsed rows."""
+    parsed, quarantine = drops_source.parse_drops(read_invoice_drops(spark, data_dir))
+    store_table(spark, quarantine, "drop_quarantine")
+    return store_table(spark, parsed, "drop_lines")
