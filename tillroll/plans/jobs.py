@@ -7,6 +7,8 @@ own folder (see ``tillroll.session``) and return the stored copy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,12 @@ from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
 from tillroll.plans.store import cleaned_lines, store_table
+from tillroll.session import output_path
 from tillroll.sources import drops as drops_source
+from tillroll.streaming import ingest as ingest_stream
+from tillroll.streaming import kpis as kpi_stream
+from tillroll.streaming import merge as merge_ops
+from tillroll.streaming.snapshots import read_latest_snapshot
 from tillroll.sources.tables import read_dashboard_slices, read_invoice_drops, read_invoice_lines
 
 
@@ -360,3 +367,40 @@ def ingest_invoice_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, quarantine = drops_source.parse_drops(read_invoice_drops(spark, data_dir))
     store_table(spark, quarantine, "drop_quarantine")
     return store_table(spark, parsed, "drop_lines")
+
+
+# Streams and merges of newly landed data
+
+
+def stream_invoice_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed files as a stream into the cleaned table; returns the cleaned rows written."""
+    root = output_path(spark, "streams", "invoice_drops")
+    lines_path, quarantine_path = f"{root}/lines", f"{root}/quarantine"
+    source = ingest_stream.listing_table_stream(spark, data_dir, "invoice_drops", max_files=1)
+    for q in ingest_stream.start_drop_ingest(source, lines_path, quarantine_path, f"{root}/checkpoints"):
+        q.awaitTermination()
+    return spark.read.parquet(lines_path)
+
+
+def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly KPIs maintained by a streaming query over the raw lines; returns the latest snapshot."""
+    root = output_path(spark, "streams", "monthly_kpis")
+    state = kpi_stream.monthly_state(kpi_stream.raw_lines_stream(spark, data_dir, max_files=1))
+    kpi_stream.start_snapshot_query(state, kpi_stream.finish_monthly, f"{root}/snapshots", f"{root}/checkpoint").awaitTermination()
+    return read_latest_snapshot(spark, f"{root}/snapshots", kpi_stream.MONTHLY_SCHEMA)
+
+
+def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline KPI row maintained by a streaming query over the raw lines."""
+    root = output_path(spark, "streams", "kpi_summary")
+    state = kpi_stream.summary_state(kpi_stream.raw_lines_stream(spark, data_dir, max_files=1))
+    kpi_stream.start_snapshot_query(state, kpi_stream.finish_summary, f"{root}/snapshots", f"{root}/checkpoint").awaitTermination()
+    return read_latest_snapshot(spark, f"{root}/snapshots", kpi_stream.SUMMARY_SCHEMA)
+
+
+def merge_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the cleaned invoice_lines, merge each landed file in landing order; return the table."""
+    store = merge_ops.CleanedLineStore(spark, output_path(spark, "stores", f"cleaned_lines-{uuid.uuid4().hex[:8]}"))
+    store.create(read_invoice_lines(spark, data_dir))
+    merge_ops.merge_landed_files(store, read_invoice_drops(spark, data_dir))
+    return store.table()
