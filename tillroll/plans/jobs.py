@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import approx as A
 from tillroll.operators import clean as C
 from tillroll.operators import kpi as K
 from tillroll.operators import concentration as P
@@ -20,6 +21,7 @@ from tillroll.operators import distribution as V
 from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
+from tillroll.plans import reports
 from tillroll.plans.store import cleaned_lines, store_table
 from tillroll.session import output_path
 from tillroll.sources import drops as drops_source
@@ -404,3 +406,27 @@ def merge_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     store.create(read_invoice_lines(spark, data_dir))
     merge_ops.merge_landed_files(store, read_invoice_drops(spark, data_dir))
     return store.table()
+
+
+# Estimates for very large data
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_monthly(_sales(spark, data_dir))
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_quantiles(_sales(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top_products_bounded(_sales(spark, data_dir))
+
+
+# Composed runs
+
+publish_kpi_tables = reports.publish_kpi_tables
+full_batch_run = reports.full_batch_run
+raw_profile_report = reports.raw_profile_report
+eda_report = reports.eda_report
+statistics_report = reports.statistics_report
