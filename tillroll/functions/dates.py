@@ -17,27 +17,19 @@ US_MINUTES = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).cast("int")
+def _field(parts: Column, idx: int) -> Column:
+    return F.element_at(parts, idx).cast("int")
 
 
 def parse_invoice_time(col: Column) -> Column:
     """Text to TIMESTAMP_NTZ; text in no accepted layout, or no real time, gives null."""
+    # Once the layout is known, the numbers are the digit runs in order.
+    parts = F.split(col, "[^0-9]+")
     us = F.try_make_timestamp_ntz(
-        _group(col, US_MINUTES, 3),
-        _group(col, US_MINUTES, 1),
-        _group(col, US_MINUTES, 2),
-        _group(col, US_MINUTES, 4),
-        _group(col, US_MINUTES, 5),
-        F.lit(0),
+        _field(parts, 3), _field(parts, 1), _field(parts, 2), _field(parts, 4), _field(parts, 5), F.lit(0)
     )
     iso = F.try_make_timestamp_ntz(
-        _group(col, ISO_SECONDS, 1),
-        _group(col, ISO_SECONDS, 2),
-        _group(col, ISO_SECONDS, 3),
-        _group(col, ISO_SECONDS, 4),
-        _group(col, ISO_SECONDS, 5),
-        _group(col, ISO_SECONDS, 6),
+        _field(parts, 1), _field(parts, 2), _field(parts, 3), _field(parts, 4), _field(parts, 5), _field(parts, 6)
     )
     return (
         F.when(col.rlike(US_MINUTES), us)
@@ -46,14 +38,33 @@ def parse_invoice_time(col: Column) -> Column:
     )
 
 
+# English month and weekday names, January and Monday first.
+MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+               "November", "December"]
+WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def month_name(month: Column) -> Column:
+    # element_at with a null index does not give null here, so nulls are kept out explicitly.
+    return F.when(month.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), month))
+
+
+def weekday_name(ts: Column) -> Column:
+    return F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.weekday(ts) + 1))
+
+
 def calendar_columns(ts: Column) -> dict[str, Column]:
-    """year, month, month_name, quarter, day_of_week, hour; null when ts is null."""
+    """year, month, month_name, quarter, day_of_week, hour; null when ts is null.
+
+    Names come from constant arrays rather than ``date_format``, which would
+    run a formatter per row.
+    """
     return {
         "year": F.year(ts).cast("int"),
         "month": F.month(ts).cast("int"),
-        "month_name": F.date_format(ts, "MMMM"),
+        "month_name": month_name(F.month(ts)),
         "quarter": F.quarter(ts).cast("int"),
-        "day_of_week": F.date_format(ts, "EEEE"),
+        "day_of_week": weekday_name(ts),
         "hour": F.hour(ts).cast("int"),
     }
 

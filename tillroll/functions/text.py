@@ -15,33 +15,38 @@ from pyspark.sql import functions as F
 # the separators \x1c-\x1f, NEL, and every Unicode space separator (Z*).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_LETTER_OR_OTHER_RUN = r"(\p{L}+|[^\p{L}]+)"
+# A letter right after a non-letter other than a space (initcap handles spaces).
+_LETTER_AFTER_NON_LETTER = r"([^\p{L} ])(?=\p{L})"
+# Private-use character plus space, inserted and removed again by title_case.
+_MARK = "\uE000 "
 _FIRST_WORD = rf"^([^\t\n\x0B\f\r\x1C-\x1F\x{{85}}\p{{Z}}]+)"
 
 
+# The same characters listed one by one, for trim().
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces...)."""
-    return F.regexp_replace(col, _EDGE_WHITESPACE, "")
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
 
 
 def title_case(col: Column) -> Column:
     """Lower-case the text, then upper-case every letter not preceded by a letter.
 
     This is the rule of Python's ``str.title``: ``RED T-LIGHT`` becomes
-    ``Red T-Light`` and ``50'S`` stays ``50'S``, which ``initcap`` (space
-    separated only) gets wrong. The text is split into alternating runs of
-    letters and non-letters; each letter run gets an upper-case first character.
+    ``Red T-Light`` and ``50'S`` stays ``50'S``, which ``initcap`` alone
+    (words split at spaces only) gets wrong. A marker and a space are put in
+    front of every letter that follows a non-letter, ``initcap`` capitalises
+    the letter after each space, and the markers are taken out again; all
+    three steps are code-generated expressions.
     """
-    runs = F.regexp_extract_all(F.lower(col), F.lit(_LETTER_OR_OTHER_RUN), 1)
-    fixed = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, 1 << 30)),
-        ).otherwise(r),
-    )
-    return F.when(col.isNotNull(), F.array_join(fixed, ""))
+    marked = F.regexp_replace(F.lower(col), _LETTER_AFTER_NON_LETTER, "$1" + _MARK)
+    return F.regexp_replace(F.initcap(marked), _MARK, "")
 
 
 def first_word(col: Column) -> Column:

@@ -53,7 +53,9 @@ def valid_flag(is_cancelled: Column, quantity: Column, price: Column) -> Column:
 
 def clean_customer_id(col: Column, guest: str = S.GUEST) -> Column:
     """Null becomes the guest id; otherwise strip white space and one trailing '.0'."""
-    return F.coalesce(F.regexp_replace(strip_ws(col), r"\.0$", ""), F.lit(guest))
+    stripped = strip_ws(col)
+    no_suffix = F.when(stripped.endswith(".0"), stripped.substr(F.lit(1), F.length(stripped) - 2)).otherwise(stripped)
+    return F.coalesce(no_suffix, F.lit(guest))
 
 
 def clean_text(col: Column, null_text: str | None = S.NULL_TEXT) -> Column:
