@@ -70,5 +70,5 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
 
 
 def period_label(year: Column, month: Column) -> Column:
-    """'YYYY-MM' with a zero-padded month."""
-    return F.format_string("%04d-%02d", year, month)
+    """'YYYY-MM' with a zero-padded month (null when either part is null)."""
+    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))

@@ -81,8 +81,10 @@ def slice_lines(lines: DataFrame, slices: DataFrame, segments: DataFrame) -> Dat
     parts = []
     for start in range(0, len(rows), SLICES_PER_PASS):
         chunk = rows[start : start + SLICES_PER_PASS]
-        ids = F.array_compact(
-            F.array(*[F.when(slice_predicate(r), F.lit(int(r["slice_id"])).cast("bigint")) for r in chunk])
+        # array_except drops the nulls of failed predicates (ids are distinct) in generated code.
+        ids = F.array_except(
+            F.array(*[F.when(slice_predicate(r), F.lit(int(r["slice_id"])).cast("bigint")) for r in chunk]),
+            F.array(F.lit(None).cast("bigint")),
         )
         parts.append(tagged.select(F.explode(ids).alias("slice_id"), *tagged.columns))
     if not parts:

@@ -22,7 +22,7 @@ from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
 from tillroll.plans import reports
-from tillroll.plans.store import cleaned_lines, store_table
+from tillroll.plans.store import cleaned_lines, derived_table, store_table
 from tillroll.session import output_path
 from tillroll.sources import drops as drops_source
 from tillroll.streaming import ingest as ingest_stream
@@ -196,13 +196,13 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.rfm_metrics(_known(spark, data_dir))
 
 
-def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM segment table, stored ordered by customer id."""
-    return store_table(spark, G.rfm_segments(_known(spark, data_dir)), "rfm_segments")
+def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derived_table(spark, data_dir, "rfm_segments", lambda: G.rfm_segments(_known(spark, data_dir)))
 
 
-def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.rfm_segments(_known(spark, data_dir))
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM segment table, stored ordered by customer id."""
+    return _segments(spark, data_dir)
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,8 +218,7 @@ def segment_multiple(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    known = _known(spark, data_dir)
-    return G.segment_revenue_by_month(known, G.rfm_segments(known))
+    return G.segment_revenue_by_month(_known(spark, data_dir), _segments(spark, data_dir))
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,9 +335,11 @@ def example_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sliced(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = cleaned_lines(spark, data_dir)
-    segments = G.rfm_segments(C.select_population(lines, "known"))
-    return B.slice_lines(lines, read_dashboard_slices(spark, data_dir), segments)
+    def build() -> DataFrame:
+        return B.slice_lines(cleaned_lines(spark, data_dir), read_dashboard_slices(spark, data_dir), _segments(spark, data_dir))
+
+    # The five views read one stored copy of the sliced lines.
+    return derived_table(spark, data_dir, "dashboard_sliced_lines", build, inputs=("dashboard_slices",))
 
 
 def dashboard_slice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,12 @@ from tillroll.sources.tables import input_signature, read_invoice_lines
 
 _lock = threading.Lock()
 _cleaned: dict[tuple[str, str], str] = {}
+_derived: dict[tuple[str, str, str], str] = {}
 
 
-def _key(data_dir: str) -> str:
-    sig = f"{os.path.abspath(data_dir)}|{input_signature(data_dir, 'invoice_lines')}"
+def _key(data_dir: str, inputs: tuple[str, ...] = ()) -> str:
+    tables = ("invoice_lines", *inputs)
+    sig = f"{os.path.abspath(data_dir)}|" + "|".join(input_signature(data_dir, t) for t in tables)
     return hashlib.sha1(sig.encode()).hexdigest()[:16]
 
 
@@ -39,6 +42,22 @@ def stored_path(spark: SparkSession, name: str, key: str = "") -> str:
     return output_path(spark, "tables", f"{name}-{key}" if key else name)
 
 
+def derived_table(
+    spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame], inputs: tuple[str, ...] = ()
+) -> DataFrame:
+    """A table derived from ``data_dir``'s invoice lines (and ``inputs``), built and stored once per run."""
+    key = _key(data_dir, inputs)
+    app = spark.sparkContext.applicationId
+    with _lock:
+        path = _derived.get((app, name, key))
+    if path is None:
+        stored = store_table(spark, build(), name, key)
+        with _lock:
+            _derived[(app, name, key)] = stored_path(spark, name, key)
+        return stored
+    return spark.read.parquet(path)
+
+
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned line table of ``data_dir``'s invoice_lines, cleaned once per run."""
     key = _key(data_dir)
