@@ -142,7 +142,8 @@ def exact_quantiles(
         F.max("_frac").alias("_frac"),
     )
     q = F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac")
-    return out.select(*g, "p", q.alias("q"))
+    # groups x probabilities rows: stored once so every scalar lookup reads it cheaply.
+    return cut_lineage(out.select(*g, "p", q.alias("q")))
 
 
 def quantile_scalar(quantiles: DataFrame, p: float) -> Column:
