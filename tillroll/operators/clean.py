@@ -65,9 +65,23 @@ def clean_text(col: Column, null_text: str | None = S.NULL_TEXT) -> Column:
 
 
 def noise_flag(description: Column, values=S.NOISE_DESCRIPTIONS) -> Column:
+    """True when the cleaned description is one of the noise values."""
     return F.coalesce(description.isin(list(values)), F.lit(False))
 
 
+def raw_noise_flag(raw_description: Column, values=S.NOISE_DESCRIPTIONS) -> Column:
+    """noise_flag of the cleaned text, evaluated on the raw text.
+
+    Title-casing changes letters only, so for noise values without letters the
+    test needs just the strip. Catalyst pushes this filter below the dedupe,
+    where it is then cheap.
+    """
+    values = list(values)
+    if any(ch.isalpha() for v in values for ch in v):
+        return noise_flag(clean_text(raw_description), values)
+    return F.coalesce(strip_ws(raw_description).isin(values), F.lit(False))
+
+
 def exact_price(price: Column) -> Column:
     """Unit price as an exact 4-decimal value; NaN is no price."""
     return F.when(~F.isnan(price), price.try_cast(S.PRICE_TYPE))
@@ -95,6 +109,7 @@ def standardise(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         is_cancelled.alias("is_cancelled"),
         revenue.alias("revenue"),
         valid_flag(is_cancelled, F.col("quantity"), F.col("price")).alias("_valid"),
+        raw_noise_flag(F.col("description")).alias("_noise"),
         F.col("customer_id").isNull().alias("_guest_filled"),
         *carry,
     )
@@ -107,7 +122,7 @@ def standardise(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.abs("revenue").alias("abs_revenue"),
         first_word(F.col("description")).alias("category"),
         "_valid",
-        noise_flag(F.col("description")).alias("_noise"),
+        "_noise",
         "_guest_filled",
         *carry,
     )
