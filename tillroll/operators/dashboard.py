@@ -21,6 +21,7 @@ from tillroll.functions.dates import period_label
 from tillroll.functions.numeric import money, pct, ratio, rnd
 from tillroll.operators.clean import clean_text
 from tillroll.operators.kpi import exact_mean, growth_pct
+from tillroll.session import cut_lineage
 
 # Slices are turned into predicates in groups of this many per pass over the lines.
 SLICES_PER_PASS = 256
@@ -53,10 +54,16 @@ def _line_period() -> Column:
     return F.when(F.col("year").isNotNull(), period_label(F.col("year"), F.col("month")))
 
 
+# The line attributes every slice filter reads; a predicate depends on nothing else.
+DIMENSIONS = ["_period", "country", "category", "_segment"]
+# Broadcast the per-combination slice ids only up to this many distinct combinations.
+MAX_BROADCAST_COMBINATIONS = 2_000_000
+
+
 def slice_predicate(row) -> Column:
-    """The filter of one saved slice as a native Spark predicate."""
+    """The filter of one saved slice as a native Spark predicate over DIMENSIONS."""
     conds: list[Column] = []
-    period = _line_period()
+    period = F.col("_period")
     if row["period_from"] is not None:
         conds.append(F.coalesce(period >= F.lit(row["period_from"]), F.lit(False)))
     if row["period_to"] is not None:
@@ -70,26 +77,55 @@ def slice_predicate(row) -> Column:
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
-def slice_lines(lines: DataFrame, slices: DataFrame, segments: DataFrame) -> DataFrame:
-    """One row per (slice, line passing all of the slice's filters), with ``slice_id`` and ``_segment``."""
+def _slice_ids(rows) -> Column:
+    groups = []
+    for start in range(0, len(rows), SLICES_PER_PASS):
+        chunk = rows[start : start + SLICES_PER_PASS]
+        groups.append(F.array(*[F.when(slice_predicate(r), F.lit(int(r["slice_id"])).cast("bigint")) for r in chunk]))
+    ids = F.flatten(F.array(*groups)) if len(groups) > 1 else groups[0]
+    # array_except drops the nulls of failed predicates (ids are distinct) in generated code.
+    return F.array_except(ids, F.array(F.lit(None).cast("bigint")))
+
+
+def tag_slices(lines: DataFrame, slices: DataFrame, segments: DataFrame) -> DataFrame:
+    """Lines passing at least one saved slice, with ``_segment`` and the array ``_slice_ids`` of those slices.
+
+    Predicates only read DIMENSIONS, so they are evaluated once per distinct
+    combination of them (months x countries x categories x segments present,
+    a table that grows with the catalogue, not with the lines); the result is
+    broadcast into the lines after its size is checked. Beyond the limit the
+    predicates are evaluated on every line instead.
+    """
     norm = normalised_slices(slices)
     n = norm.count()
     if n > MAX_SLICES:
         raise ValueError(f"{n} saved slices; at most {MAX_SLICES} are supported")
     rows = norm.orderBy("slice_id").collect()
-    tagged = attach_segments(lines, segments)
-    parts = []
-    for start in range(0, len(rows), SLICES_PER_PASS):
-        chunk = rows[start : start + SLICES_PER_PASS]
-        # array_except drops the nulls of failed predicates (ids are distinct) in generated code.
-        ids = F.array_except(
-            F.array(*[F.when(slice_predicate(r), F.lit(int(r["slice_id"])).cast("bigint")) for r in chunk]),
-            F.array(F.lit(None).cast("bigint")),
-        )
-        parts.append(tagged.select(F.explode(ids).alias("slice_id"), *tagged.columns))
-    if not parts:
-        return tagged.select(F.lit(None).cast("bigint").alias("slice_id"), *tagged.columns).limit(0)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    keyed = attach_segments(lines, segments).withColumn("_period", _line_period())
+    if not rows:
+        return keyed.drop("_period").withColumn("_slice_ids", F.array().cast("array<bigint>")).limit(0)
+    # Stored before the predicates are applied: a filter on grouping columns would
+    # otherwise be pushed below the distinct and evaluated on every line.
+    combos = cut_lineage(keyed.select(*DIMENSIONS).distinct())
+    if combos.count() > MAX_BROADCAST_COMBINATIONS:
+        tagged = keyed.withColumn("_slice_ids", _slice_ids(rows))
+        return tagged.where(F.size("_slice_ids") > 0).drop("_period")
+    ids = combos.withColumn("_slice_ids", _slice_ids(rows)).where(F.size("_slice_ids") > 0)
+    renamed = ids.select(*[F.col(c).alias(f"_d{c}") for c in DIMENSIONS], "_slice_ids")
+    cond = reduce(lambda a, b: a & b, [keyed[c].eqNullSafe(renamed[f"_d{c}"]) for c in DIMENSIONS])
+    joined = keyed.join(F.broadcast(renamed), cond, "inner")
+    return joined.drop(*[f"_d{c}" for c in DIMENSIONS], "_period")
+
+
+def explode_slices(tagged: DataFrame) -> DataFrame:
+    """One row per (slice, line) from lines tagged by tag_slices."""
+    cols = [c for c in tagged.columns if c != "_slice_ids"]
+    return tagged.select(F.explode("_slice_ids").alias("slice_id"), *cols)
+
+
+def slice_lines(lines: DataFrame, slices: DataFrame, segments: DataFrame) -> DataFrame:
+    """One row per (slice, line passing all of the slice's filters), with ``slice_id`` and ``_segment``."""
+    return explode_slices(tag_slices(lines, slices, segments))
 
 
 def dashboard_slice_lines(sliced: DataFrame) -> DataFrame:

@@ -336,10 +336,10 @@ def example_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sliced(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
-        return B.slice_lines(cleaned_lines(spark, data_dir), read_dashboard_slices(spark, data_dir), _segments(spark, data_dir))
+        return B.tag_slices(cleaned_lines(spark, data_dir), read_dashboard_slices(spark, data_dir), _segments(spark, data_dir))
 
-    # The five views read one stored copy of the sliced lines.
-    return derived_table(spark, data_dir, "dashboard_sliced_lines", build, inputs=("dashboard_slices",))
+    # The five views read one stored copy of the lines tagged with their slices.
+    return B.explode_slices(derived_table(spark, data_dir, "dashboard_tagged_lines", build, inputs=("dashboard_slices",)))
 
 
 def dashboard_slice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
