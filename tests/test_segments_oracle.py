@@ -26,3 +26,22 @@ def test_matches_duckdb(spark, name, scale):
     got = getattr(jobs, name)(spark, folder).toPandas()
     want = oracle_for(folder).run(CASES[name])
     assert_same_rows(got, want)
+
+
+def test_segment_transitions_against_pandas(spark):
+    folder = scale_dir("sf0.01")
+    snaps = jobs.rfm_monthly_snapshots(spark, folder).toPandas()
+    got = jobs.segment_transitions(spark, folder).toPandas()
+    periods = sorted(snaps.period.unique())
+    rows = []
+    for a, b in zip(periods, periods[1:]):
+        before = snaps[snaps.period == a].set_index("customer_id").segment
+        after = snaps[snaps.period == b].set_index("customer_id").segment
+        for cust, seg in after.items():
+            rows.append((a, b, before.get(cust, "New"), seg))
+    import pandas as pd
+
+    want = pd.DataFrame(rows, columns=["period_from", "period_to", "from_segment", "to_segment"])
+    want = want.groupby(list(want.columns)).size().reset_index(name="customers")
+    assert_same_rows(got[list(want.columns)], want)
+    assert got.customers.sum() == sum((snaps.period == p).sum() for p in periods[1:])

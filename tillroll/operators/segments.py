@@ -16,6 +16,7 @@ from tillroll.functions.dates import period_label
 from tillroll.functions.numeric import money, ratio, rnd
 from tillroll.operators.kpi import exact_mean
 from tillroll.operators.ordering import exact_quantiles, with_row_number
+from tillroll.session import cut_lineage
 
 # Score bands of the summed R + F + M score (3..12) and their labels.
 SEGMENT_BANDS = [(10, "Champions"), (8, "Loyal Customers"), (6, "Potential Loyalists"), (4, "At Risk"), (3, "Lost")]
@@ -85,6 +86,9 @@ def score_segments(rfm: DataFrame, group_cols: list[str] | None = None) -> DataF
     (e.g. one snapshot per month); edges and ranks stay distributed.
     """
     g = list(group_cols or [])
+    # One row per customer (and group), read by the quartiles, the sizes and both
+    # rankings: stored once instead of re-aggregating the lines for each.
+    rfm = cut_lineage(rfm)
     quart = exact_quantiles(rfm, "recency", [0.25, 0.5, 0.75], g)
     edges = quart.groupBy(*g).agg(
         *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(f"_q{i}") for i, p in enumerate([0.25, 0.5, 0.75], 1)]
@@ -231,3 +235,28 @@ def rfm_monthly_snapshots(known: DataFrame) -> DataFrame:
         "period", "customer_id", "recency", "frequency", rnd(F.col("monetary"), 2).alias("monetary"),
         "rfm_score", "segment",
     )
+
+
+def segment_transitions(snapshots: DataFrame) -> DataFrame:
+    """Customers moving between segments from one month-end snapshot to the next.
+
+    Input: rows of rfm_monthly_snapshots. One row per (period_from, period_to,
+    from_segment, to_segment) with the number of customers; customers scored
+    for the first time at period_to come from 'New'. The periods table holds
+    one row per month, so the previous-period lookup is a tiny window; the two
+    snapshots are joined on (customer, period), keys spread over customers.
+    """
+    periods = snapshots.select("period").distinct()
+    prev = periods.select("period", F.lag("period").over(Window.orderBy("period")).alias("period_from"))
+    to_rows = snapshots.select("period", "customer_id", F.col("segment").alias("to_segment")).join(prev, "period")
+    to_rows = to_rows.where(F.col("period_from").isNotNull())
+    from_rows = snapshots.select(
+        F.col("period").alias("period_from"), "customer_id", F.col("segment").alias("from_segment")
+    )
+    moved = to_rows.join(from_rows, ["period_from", "customer_id"], "left")
+    return moved.groupBy(
+        "period_from",
+        F.col("period").alias("period_to"),
+        F.coalesce(F.col("from_segment"), F.lit("New")).alias("from_segment"),
+        "to_segment",
+    ).agg(F.count(F.lit(1)).alias("customers"))

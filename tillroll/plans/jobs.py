@@ -221,8 +221,17 @@ def segment_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.segment_revenue_by_month(_known(spark, data_dir), _segments(spark, data_dir))
 
 
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derived_table(spark, data_dir, "rfm_monthly_snapshots", lambda: G.rfm_monthly_snapshots(_known(spark, data_dir)))
+
+
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.rfm_monthly_snapshots(_known(spark, data_dir))
+    return _snapshots(spark, data_dir)
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between RFM segments from each month-end to the next."""
+    return G.segment_transitions(_snapshots(spark, data_dir))
 
 
 # Distributions and statistics
