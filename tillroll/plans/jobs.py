@@ -23,7 +23,7 @@ from tillroll.operators import segments as G
 from tillroll.operators import stats as T
 from tillroll.plans import reports
 from tillroll.plans.store import cleaned_lines, derived_table, store_table
-from tillroll.session import output_path
+from tillroll.session import cut_lineage, output_path
 from tillroll.sources import drops as drops_source
 from tillroll.streaming import ingest as ingest_stream
 from tillroll.streaming import kpis as kpi_stream
@@ -376,7 +376,9 @@ def dashboard_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_invoice_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every landed file; store parsed rows and quarantined records; return the parsed rows."""
-    parsed, quarantine = drops_source.parse_drops(read_invoice_drops(spark, data_dir))
+    # Files are decoded and parsed once; both outputs are cut from the stored records.
+    typed = cut_lineage(drops_source.typed_records(read_invoice_drops(spark, data_dir)))
+    parsed, quarantine = drops_source.split_records(typed)
     store_table(spark, quarantine, "drop_quarantine")
     return store_table(spark, parsed, "drop_lines")
 
