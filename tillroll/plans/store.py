@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ from tillroll.session import output_path
 from tillroll.sources.tables import input_signature, read_invoice_lines
 
 _lock = threading.Lock()
-_cleaned: dict[tuple[str, str], str] = {}
 _derived: dict[tuple[str, str, str], str] = {}
+_building: dict[tuple, threading.Lock] = {}
 
 
 def _key(data_dir: str, inputs: tuple[str, ...] = ()) -> str:
@@ -32,14 +33,23 @@ def _key(data_dir: str, inputs: tuple[str, ...] = ()) -> str:
 
 
 def store_table(spark: SparkSession, df: DataFrame, name: str, key: str = "") -> DataFrame:
-    """Write df as Parquet under this run's folder and return the stored table."""
-    path = output_path(spark, "tables", f"{name}-{key}" if key else name)
-    df.write.mode("overwrite").parquet(path)
+    """Write df as Parquet in a new folder under this run's folder and return the stored table.
+
+    Without a key every call gets its own folder, so a DataFrame returned
+    earlier never loses its files to a later call.
+    """
+    path = stored_path(spark, name, key or uuid.uuid4().hex[:12])
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def stored_path(spark: SparkSession, name: str, key: str = "") -> str:
-    return output_path(spark, "tables", f"{name}-{key}" if key else name)
+def stored_path(spark: SparkSession, name: str, key: str) -> str:
+    return output_path(spark, "tables", f"{name}-{key}")
+
+
+def _build_lock(slot: tuple) -> threading.Lock:
+    with _lock:
+        return _building.setdefault(slot, threading.Lock())
 
 
 def derived_table(
@@ -47,27 +57,16 @@ def derived_table(
 ) -> DataFrame:
     """A table derived from ``data_dir``'s invoice lines (and ``inputs``), built and stored once per run."""
     key = _key(data_dir, inputs)
-    app = spark.sparkContext.applicationId
-    with _lock:
-        path = _derived.get((app, name, key))
-    if path is None:
-        stored = store_table(spark, build(), name, key)
-        with _lock:
-            _derived[(app, name, key)] = stored_path(spark, name, key)
-        return stored
+    slot = (spark.sparkContext.applicationId, name, key)
+    with _build_lock(slot):
+        path = _derived.get(slot)
+        if path is None:
+            stored = store_table(spark, build(), name, key)
+            _derived[slot] = stored_path(spark, name, key)
+            return stored
     return spark.read.parquet(path)
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned line table of ``data_dir``'s invoice_lines, cleaned once per run."""
-    key = _key(data_dir)
-    app = spark.sparkContext.applicationId
-    with _lock:
-        path = _cleaned.get((app, key))
-    if path is None:
-        stored = store_table(spark, clean_lines(read_invoice_lines(spark, data_dir)), "cleaned_lines", key)
-        path = stored_path(spark, "cleaned_lines", key)
-        with _lock:
-            _cleaned[(app, key)] = path
-        return stored
-    return spark.read.parquet(path)
+    return derived_table(spark, data_dir, "cleaned_lines", lambda: clean_lines(read_invoice_lines(spark, data_dir)))
