@@ -67,3 +67,16 @@ def test_reports_have_every_section(spark):
     assert "revenue_ols" in stats and "uk_order_value_ttest" in stats and "correlation" in stats
     eda = reports.eda_report(spark, folder)
     assert eda.where("section = 'monthly_trend'").select("item").distinct().count() == jobs.monthly_kpis(spark, folder).count()
+
+
+def test_gk_quantiles_rank_error(spark):
+    from tillroll.operators.approx import approx_quantiles
+
+    sales = jobs.select_population(spark, scale_dir("sf0.01"), "sales")
+    got = approx_quantiles(sales).toPandas()
+    values = np.sort(sales.select("revenue").toPandas().revenue.astype(float).to_numpy())
+    n = len(values)
+    for p, v in zip(got.p, got.revenue):
+        lo = np.searchsorted(values, v, side="left") + 1
+        hi = np.searchsorted(values, v, side="right")
+        assert hi >= lo and lo - 0.001 * n <= p * n <= hi + 0.001 * n

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import money
+from tillroll.operators.ordering import exact_quantiles
 
 QUANTILE_PROBS = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
@@ -46,6 +47,21 @@ def approx_quantiles(sales: DataFrame, probs: Sequence[float] = QUANTILE_PROBS,
     ).select(F.col("_z.p").alias("p"), F.col("_z.revenue").alias("revenue"))
 
 
+def quantiles_bounded_memory(sales: DataFrame, probs: Sequence[float] = QUANTILE_PROBS) -> DataFrame:
+    """Line-revenue quantiles as values of the data, for any data size.
+
+    ``percentile_approx`` is one pass, but a global aggregate merges every
+    map task's summary in one task, which grows with the number of input
+    partitions. Here the values are reduced to (value, count) by a
+    map-side-combined aggregate and positions come from a distributed
+    running count, so no task holds more than its share; the answer is the
+    nearest-rank value, whose rank error is below one row.
+    """
+    values = sales.select(F.col("revenue").cast("double").alias("revenue"))
+    q = exact_quantiles(values, "revenue", list(probs), interpolation="nearest_rank")
+    return q.select(F.col("p"), F.col("q").alias("revenue"))
+
+
 def top_products_bounded(sales: DataFrame, k: int = 20, floor_share: float = 0.005) -> DataFrame:
     """Descriptions with the most sales revenue, at most k, none below ``floor_share`` of the total.
 

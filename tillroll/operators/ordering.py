@@ -102,9 +102,13 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
+    interpolation: str = "linear",
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
+    With ``interpolation="nearest_rank"`` the answer is instead the value at
+    1-based position ceil(p * n), always a value of the data.
+
     Returns one row per (group, p) with ``p`` and ``q``. The data is first
     reduced to (group, value, count) with a map-side-combined aggregate, so the
     cost follows the number of distinct values, and positions come from a
@@ -118,7 +122,13 @@ def exact_quantiles(
     totals = cum.groupBy(*g).agg(F.max("_cum").alias("_n"))
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
     targets = totals.select(*g, "_n", F.explode(prob_array).alias("p"))
-    targets = targets.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("p"))
+    if interpolation == "linear":
+        targets = targets.withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("p"))
+    elif interpolation == "nearest_rank":
+        nearest = F.greatest(F.ceil(F.col("_n").cast("double") * F.col("p")) - 1, F.lit(0))
+        targets = targets.withColumn("_h", nearest.cast("double"))
+    else:
+        raise ValueError(f"unknown interpolation {interpolation!r}")
     targets = targets.withColumns(
         {"_lo": F.floor("_h").cast("bigint"), "_hi": F.ceil("_h").cast("bigint")}
     ).withColumn("_frac", F.col("_h") - F.col("_lo"))

@@ -428,7 +428,7 @@ def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_quantiles(_sales(spark, data_dir))
+    return A.quantiles_bounded_memory(_sales(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
