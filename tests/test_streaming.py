@@ -124,3 +124,10 @@ def test_registered_merge_job(spark):
         parsed.select("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
     )
     assert got.count() == C.clean_lines(raw_all).count()
+
+
+def test_registered_stream_jobs_equal_batch_on_odd_tables(spark):
+    folder = scale_dir("odd")
+    assert_same_rows(jobs.stream_monthly_kpis(spark, folder).toPandas(), jobs.monthly_kpis(spark, folder).toPandas())
+    assert_same_rows(jobs.stream_kpi_summary(spark, folder).toPandas(), jobs.kpi_summary(spark, folder).toPandas())
+    assert_same_rows(jobs.stream_invoice_drops(spark, folder).toPandas(), _drops_batch_result(spark, folder).toPandas())

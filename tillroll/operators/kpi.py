@@ -18,7 +18,6 @@ from tillroll.functions.dates import period_label
 from tillroll.functions.numeric import money, pct, ratio, rnd
 
 
-
 def _is_sale() -> Column:
     return ~F.col("is_cancelled")
 
