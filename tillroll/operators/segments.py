@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll import schema as S
 from tillroll.functions.dates import period_label
 from tillroll.functions.numeric import money, ratio, rnd
 from tillroll.operators.kpi import exact_mean
