@@ -82,6 +82,23 @@ def raw_noise_flag(raw_description: Column, values=S.NOISE_DESCRIPTIONS) -> Colu
     return F.coalesce(strip_ws(raw_description).isin(values), F.lit(False))
 
 
+def drop_noise(
+    df: DataFrame, col: str = "description", values=S.NOISE_BLOCKLIST, ignore_case: bool = False
+) -> DataFrame:
+    """Drop rows whose ``col`` is in ``values``; a null never matches.
+
+    On cleaned (title-cased) descriptions the exact comparison leaves fee and
+    postage lines in, as the standard cleaning does; ``ignore_case=True``
+    drops every blocklist value whatever its case.
+    """
+    c = F.col(col)
+    if ignore_case:
+        hit = F.lower(c).isin(sorted({v.lower() for v in values}))
+    else:
+        hit = c.isin(list(values))
+    return df.where(~F.coalesce(hit, F.lit(False)))
+
+
 def exact_price(price: Column) -> Column:
     """Unit price as an exact 4-decimal value; NaN is no price."""
     return F.when(~F.isnan(price), price.try_cast(S.PRICE_TYPE))

@@ -127,21 +127,27 @@ def seasonal_uplift(sales: DataFrame, peak_months=(11, 12), base_months=(1, 2, 3
     )
 
 
-def _monthly_aggregates(dated_sales: DataFrame, keys: list[str]) -> DataFrame:
+def _customers(count_guest: bool) -> Column:
+    """Distinct customers; the guest id counts as one customer unless ``count_guest`` is False."""
+    cust = F.col("customer_id")
+    return F.count_distinct(cust if count_guest else F.when(cust != S.GUEST, cust))
+
+
+def _monthly_aggregates(dated_sales: DataFrame, keys: list[str], count_guest: bool = True) -> DataFrame:
     return dated_sales.groupBy(*keys, "year", "month").agg(
         F.sum("revenue").alias("_rev"),
         F.count_distinct("invoice").alias("orders"),
         F.sum("quantity").alias("items_sold"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        _customers(count_guest).alias("unique_customers"),
     )
 
 
-def monthly_kpis(sales: DataFrame) -> DataFrame:
+def monthly_kpis(sales: DataFrame, count_guest: bool = True) -> DataFrame:
     """Monthly KPI table; growth compares with the previous month present (no gap filling)."""
     dated = sales.where(F.col("invoicedate").isNotNull()).select(
         "year", "month", "revenue", "invoice", "quantity", "customer_id"
     )
-    agg = _monthly_aggregates(dated, [])
+    agg = _monthly_aggregates(dated, [], count_guest)
     w = Window.orderBy("year", "month")
     revenue = money(F.col("_rev"))
     return agg.select(
@@ -179,11 +185,11 @@ def monthly_kpis_by_country(sales: DataFrame) -> DataFrame:
     )
 
 
-def country_sales(sales: DataFrame) -> DataFrame:
+def country_sales(sales: DataFrame, count_guest: bool = True) -> DataFrame:
     agg = sales.groupBy("country").agg(
         F.sum("revenue").alias("_rev"),
         F.count_distinct("invoice").alias("orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        _customers(count_guest).alias("unique_customers"),
         F.sum("quantity").alias("items_sold"),
     )
     revenue = money(F.col("_rev"))
@@ -200,10 +206,20 @@ def country_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def country_cancel_rate(lines: DataFrame) -> DataFrame:
-    """Cancelled lines per distinct invoice x 100; above 100 is possible by definition."""
+def country_cancel_rate(lines: DataFrame, numerator: str = "lines") -> DataFrame:
+    """Cancelled lines per distinct invoice x 100; above 100 is possible by definition.
+
+    ``numerator='invoices'`` counts distinct cancelled invoices instead, a rate
+    bounded by 100 (the column keeps its name ``cancelled_lines``).
+    """
+    if numerator == "lines":
+        cancelled = F.count_if(_is_cancelled())
+    elif numerator == "invoices":
+        cancelled = F.count_distinct(F.when(_is_cancelled(), F.col("invoice")))
+    else:
+        raise ValueError(f"numerator must be 'lines' or 'invoices', not {numerator!r}")
     agg = lines.groupBy("country").agg(
-        F.count_if(_is_cancelled()).alias("cancelled_lines"),
+        cancelled.alias("cancelled_lines"),
         F.count_distinct("invoice").alias("invoices"),
     )
     return agg.select(

@@ -91,7 +91,10 @@ MONEY_TYPE = T.DecimalType(28, 4)
 
 GUEST = "GUEST"
 NULL_TEXT = "Nan"
-# Description values dropped as noise; the comparison runs on cleaned text.
+# The description blocklist of the export (upper case, as the shop system writes it).
+NOISE_BLOCKLIST = ["?", "??", "???", "DOTCOM POSTAGE", "POSTAGE", "MANUAL", "BANK CHARGES", "PACKING CHARGE", "AMAZON FEE"]
+# The blocklist values that can still match once descriptions are title-cased: the
+# cleaning compares cleaned text, so fee and postage lines stay in revenue.
 NOISE_DESCRIPTIONS = ["?", "??", "???"]
 # Tokens that a CSV export writes for a missing value.
 NULL_TOKENS = ["", "NA", "N/A", "nan", "NaN", "NULL", "None"]
