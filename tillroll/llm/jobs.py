@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     compression_bands,
     contamination,
+    language_evidence,
+    merge_dropout,
+    near_duplicates,
     quality_classifier,
+    repeated_passages,
     token_attribution,
+    url_templates,
     warc,
 )
 from tillroll.session import output_path, shared_dir
@@ -54,3 +59,36 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document from boosted trees, trained on the labelled rows outside the held-out quarter."""
     return quality_classifier.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, with seeded merge dropout."""
+    return merge_dropout.encode_documents(_table(spark, data_dir, "documents"), merge_dropout.model_path())
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address.
+
+    The last number of a page's path is the id of the document it shows, and ``labels``
+    marks the quality of some documents, which gives the labelled pages.
+    """
+    pages, labels = _table(spark, data_dir, "pages"), _table(spark, data_dir, "labels")
+    shown = F.regexp_extract(url_templates.path_of(F.col("url")), r"/([0-9]{1,18})[^/0-9]*/?$", 1)
+    quality = labels.where("quality is not null").groupBy("doc_id").agg(F.round(F.avg("quality")).alias("good"))
+    labelled = pages.select("url", F.nullif(shown, F.lit("")).cast("long").alias("doc_id"))
+    return url_templates.judge_urls(pages, labelled.join(quality, "doc_id").select("url", "good"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, from its text, markup, address and host."""
+    return language_evidence.identify_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document, and which document of each group stays."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document repeats from an earlier one."""
+    return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
