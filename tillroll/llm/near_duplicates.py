@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.membership import likely_members
 from tillroll.llm.words import lower_words, shingle_hashes, word_hashes
 from tillroll.plans.store import store_table
 
@@ -186,6 +187,7 @@ def near_duplicates(
 
     clusters = _clusters(classes)
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
+    texts = likely_members(texts, "node", clusters, "node")
     members = clusters.join(texts, "node").where("text is not null").select("component", F.col("node").alias("doc"), "text")
     links = _confirmed(members, size, percent)
     copies = known.join(sets.withColumnRenamed("doc", "first"), "set_id").where("doc != first")
