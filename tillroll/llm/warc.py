@@ -25,6 +25,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.store import store_table
+
 #: Payloads under this size are never replaced by a reference to an equal one.
 MIN_REVISIT_BYTES = 1000
 SHARD_BYTES = 32 << 20
@@ -61,6 +63,8 @@ def mark_revisits(records: DataFrame) -> DataFrame:
         .where("copies > 1")
         .select("digest", "latest")
     )
+    # Stored first, so that few copies are sent to the pages instead of the pages to them.
+    latest = store_table(records.sparkSession, latest, "repeated-payloads")
     other = (F.col("latest") != F.col("key")) & (F.octet_length("payload") >= MIN_REVISIT_BYTES)
     return records.join(latest, "digest", "left").withColumn("refers_to", F.when(other, F.col("latest"))).drop("latest")
 
