@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_statistics import count_text
+from tillroll.llm.words import in_slices
 
 #: (bytes, lowest ratio, highest ratio) accepted at that length, at zstandard level 3.
 BANDS = (
@@ -76,7 +77,7 @@ def quality_rules(text: Column, bands=BANDS) -> Column:
     @F.pandas_udf(RESULT)
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
-        for texts in batches:
+        for texts in in_slices(batches):
             rows = []
             for t in texts:
                 data = t.encode() if t else b""

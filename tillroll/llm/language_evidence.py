@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.url_templates import host_of
+from tillroll.llm.words import in_slices
 from tillroll.plans.store import store_table
 
 BUCKETS = 1 << 14
@@ -79,7 +80,7 @@ def text_likelihood(html: Column, log_probs: np.ndarray) -> Column:
 
     @F.pandas_udf("array<double>")
     def likelihood(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text in batch:
                 buckets = trigram_buckets(visible_text(text)) if text else ()

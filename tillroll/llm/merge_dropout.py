@@ -21,14 +21,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.words import in_slices
+
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: A word has this many segmentations; the seed and the text decide which of them a text uses.
 VARIANTS = 4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 #: Texts are taken in groups of about this many characters.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 600_000
 #: Longer words are segmented one by one, since in a round they would make a single merge.
 LONG_WORD = 100
 
@@ -70,14 +72,16 @@ class MergeTable:
             if len(piece) == 1 and piece != SPACE:
                 self.first[ord(piece)] = i
         self.first[ord(" ")] = self.ids.get(SPACE, -1)
-        self.merges = {
-            (self.ids[piece[:cut]], self.ids[piece[cut:]]): i
-            for piece, i in self.ids.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in self.ids and piece[cut:] in self.ids
-        }
-        pairs = sorted((left * self.size + right, merged) for (left, right), merged in self.merges.items())
-        self.pair_keys, self.pair_merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+        pairs = np.array(
+            [
+                (self.ids[piece[:cut]] * self.size + self.ids[piece[cut:]], i)
+                for piece, i in self.ids.items()
+                for cut in range(1, len(piece))
+                if piece[:cut] in self.ids and piece[cut:] in self.ids
+            ],
+            np.int64,
+        ).reshape(-1, 2)
+        self.pair_keys, self.pair_merged = pairs[pairs[:, 0].argsort()].T.copy()
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Piece that each pair merges into, -1 for none."""
@@ -114,8 +118,8 @@ def segment_word(table: MergeTable, word: str, key: int = 0, limit: int = 0) ->
     agenda: list[tuple[int, int, int, int, int]] = []
 
     def propose(left: int, right: int) -> None:
-        merged = table.merges.get((ids[left], ids[right]))
-        if merged is not None:
+        merged = int(table.merged(np.array([ids[left]]), np.array([ids[right]]))[0])
+        if merged >= 0:
             heapq.heappush(agenda, (int(table.rank[merged]), left, merged, ids[left], ids[right]))
 
     for i in range(len(ids) - 1):
@@ -258,7 +262,7 @@ def encode_text(text: Column, model_path: str, dropout: float = DROPOUT, seed: i
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = TextEncoder(model, dropout, seed)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
 
     return encode.asNondeterministic()(text)

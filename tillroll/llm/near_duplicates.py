@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.membership import likely_members
-from tillroll.llm.words import lower_words, shingle_hashes, word_hashes
+from tillroll.llm.membership import likely_members, split_by_members
+from tillroll.llm.words import in_slices, lower_words, shingle_hashes, word_hashes
 from tillroll.plans.store import store_table
 
 SHINGLE_WORDS = 2
@@ -85,7 +85,7 @@ def signatures(text: Column, size: int = SHINGLE_WORDS) -> Column:
 
     @F.pandas_udf(SIGNATURE)
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in in_slices(batches):
             rows = []
             for text in texts:
                 found = shingle_set(text, size)
@@ -208,4 +208,6 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """The documents that ``near_duplicates`` keeps, with all their columns as they are."""
     found = near_duplicates(docs, id_col, text_col, size)
     dropped = found.where("not kept").select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = store_table(docs.sparkSession, dropped, "dropped-copies")
+    likely, others = split_by_members(docs, id_col, dropped, "_dropped")
+    return others.union(likely.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti"))

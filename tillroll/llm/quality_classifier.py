@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.boosted_trees import BoostedTrees, fit_boosted_trees
 from tillroll.llm.text_statistics import count_text
+from tillroll.llm.words import in_slices
 from tillroll.plans.store import store_table
 
 MAX_TRAINING_ROWS = 40_000
@@ -69,7 +70,7 @@ def document_features(text: Column) -> Column:
     @F.pandas_udf("array<double>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         compressor = zstandard.ZstdCompressor(level=3)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([np.array(text_features(t, compressor)) for t in texts], dtype=object)
 
     return features.asNondeterministic()(text)

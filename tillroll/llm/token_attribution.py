@@ -17,6 +17,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.words import in_slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: A token that crosses a boundary goes to the section with its first character, or the one with most of it.
@@ -88,7 +90,7 @@ def section_tokens(text: Column, ranks_path: str, rule: str = "most") -> Column:
     @F.pandas_udf("n_tokens long, section_tokens array<int>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = OffsetEncoder(ranks)
-        for texts in batches:
+        for texts in in_slices(batches):
             counts = [
                 tokens_per_section(encoder.token_ends(t), section_ends(t), rule) if t else np.zeros(0, np.int64)
                 for t in texts

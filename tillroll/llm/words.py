@@ -7,14 +7,26 @@ a locale or a Unicode version.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
-CACHED_WORDS = 400_000
+#: Texts handled at a time inside a batch, which keeps the results of long texts small.
+SLICE_ROWS = 500
+CACHED_WORDS = 100_000
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def in_slices(batches: Iterable[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in the same order, a few hundred at a time."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), SLICE_ROWS):
+            yield batch.iloc[start : start + SLICE_ROWS]
+
+
 class _WordHashes(dict):
     """word -> 64-bit hash; starts afresh when it holds CACHED_WORDS words, which bounds its memory."""
 
