@@ -23,7 +23,8 @@ SEGMENT_BANDS = [(10, "Champions"), (8, "Loyal Customers"), (6, "Potential Loyal
 
 def _elapsed_days(start: Column, end: Column) -> Column:
     """Whole days from start to end: elapsed time over 24 hours, rounded down."""
-    return F.timestamp_diff("DAY", start, end).cast("bigint")
+    # The difference of zone-free times has no clock changes in it, whatever the session's zone.
+    return F.extract(F.lit("DAY"), end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("bigint")
 
 
 def _customer_facts(known: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

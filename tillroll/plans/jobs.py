@@ -22,14 +22,14 @@ from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
 from tillroll.plans import reports
-from tillroll.plans.store import cleaned_lines, derived_table, store_table
+from tillroll.plans.store import cleaned_lines, data_key, derived_table, store_table
 from tillroll.session import cut_lineage, output_path
 from tillroll.sources import drops as drops_source
 from tillroll.streaming import ingest as ingest_stream
 from tillroll.streaming import kpis as kpi_stream
 from tillroll.streaming import merge as merge_ops
 from tillroll.streaming.snapshots import read_latest_snapshot
-from tillroll.sources.tables import read_dashboard_slices, read_invoice_drops, read_invoice_lines
+from tillroll.sources.tables import read_dashboard_slices, read_invoice_drops, read_invoice_lines, read_table
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,11 +301,11 @@ def top_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.size_gate(read_invoice_lines(spark, data_dir))
+    return R.size_gate(read_table(spark, data_dir, "invoice_lines"))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.schema_profile(read_invoice_lines(spark, data_dir))
+    return R.schema_profile(read_table(spark, data_dir, "invoice_lines"))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +388,7 @@ def ingest_invoice_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_invoice_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed files as a stream into the cleaned table; returns the cleaned rows written."""
-    root = output_path(spark, "streams", "invoice_drops")
+    root = output_path(spark, "streams", "invoice_drops", data_key(data_dir, ("invoice_drops",)))
     lines_path, quarantine_path = f"{root}/lines", f"{root}/quarantine"
     source = ingest_stream.listing_table_stream(spark, data_dir, "invoice_drops", max_files=1)
     for q in ingest_stream.start_drop_ingest(source, lines_path, quarantine_path, f"{root}/checkpoints"):
@@ -398,7 +398,7 @@ def stream_invoice_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs maintained by a streaming query over the raw lines; returns the latest snapshot."""
-    root = output_path(spark, "streams", "monthly_kpis")
+    root = output_path(spark, "streams", "monthly_kpis", data_key(data_dir))
     state = kpi_stream.monthly_state(kpi_stream.raw_lines_stream(spark, data_dir, max_files=1))
     kpi_stream.start_snapshot_query(state, kpi_stream.finish_monthly, f"{root}/snapshots", f"{root}/checkpoint").awaitTermination()
     return read_latest_snapshot(spark, f"{root}/snapshots", kpi_stream.MONTHLY_SCHEMA)
@@ -406,7 +406,7 @@ def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPI row maintained by a streaming query over the raw lines."""
-    root = output_path(spark, "streams", "kpi_summary")
+    root = output_path(spark, "streams", "kpi_summary", data_key(data_dir))
     state = kpi_stream.summary_state(kpi_stream.raw_lines_stream(spark, data_dir, max_files=1))
     kpi_stream.start_snapshot_query(state, kpi_stream.finish_summary, f"{root}/snapshots", f"{root}/checkpoint").awaitTermination()
     return read_latest_snapshot(spark, f"{root}/snapshots", kpi_stream.SUMMARY_SCHEMA)

@@ -26,7 +26,8 @@ _derived: dict[tuple[str, str, str], str] = {}
 _building: dict[tuple, threading.Lock] = {}
 
 
-def _key(data_dir: str, inputs: tuple[str, ...] = ()) -> str:
+def data_key(data_dir: str, inputs: tuple[str, ...] = ()) -> str:
+    """Names a data folder and the versions of the tables in it that a result is made from."""
     tables = ("invoice_lines", *inputs)
     sig = f"{os.path.abspath(data_dir)}|" + "|".join(input_signature(data_dir, t) for t in tables)
     return hashlib.sha1(sig.encode()).hexdigest()[:16]
@@ -56,7 +57,7 @@ def derived_table(
     spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame], inputs: tuple[str, ...] = ()
 ) -> DataFrame:
     """A table derived from ``data_dir``'s invoice lines (and ``inputs``), built and stored once per run."""
-    key = _key(data_dir, inputs)
+    key = data_key(data_dir, inputs)
     slot = (spark.sparkContext.applicationId, name, key)
     with _build_lock(slot):
         path = _derived.get(slot)

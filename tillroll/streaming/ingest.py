@@ -44,11 +44,11 @@ def landing_folder_stream(spark: SparkSession, landing_dir: str, max_files: int
 
 
 def listing_table_stream(spark: SparkSession, folder: str, name: str = "invoice_drops", max_files: int | None = None) -> DataFrame:
-    """Parquet files named ``name``*.parquet in ``folder`` that list landed files, as a stream."""
-    reader = spark.readStream.schema(DROPS_SCHEMA).option("pathGlobFilter", f"{name}*.parquet")
+    """Landed files listed by the tables ``name``*.parquet in ``folder``, each a file or a folder of files, as a stream."""
+    reader = spark.readStream.schema(DROPS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:
