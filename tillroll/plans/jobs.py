@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx as A
+from tillroll.operators import baskets
 from tillroll.operators import clean as C
 from tillroll.operators import kpi as K
 from tillroll.operators import concentration as P
 from tillroll.operators import dashboard as B
 from tillroll.operators import distribution as V
+from tillroll.operators import journeys
 from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
@@ -234,6 +236,45 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.segment_transitions(_snapshots(spark, data_dir))
 
 
+# Baskets, stock and customer journeys
+
+
+def _affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derived_table(spark, data_dir, "product_affinity", lambda: baskets.product_affinity(_sales(spark, data_dir)))
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products often bought together, for bundles and shelf planning."""
+    return _affinity(spark, data_dir)
+
+
+def first_buyer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign list: what to offer each customer with a single order."""
+    return baskets.first_buyer_recommendations(_known(spark, data_dir), _affinity(spark, data_dir))
+
+
+def strategic_stock_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 best-earning products and six weeks of their sales as safety stock."""
+    return baskets.strategic_stock_list(_sales(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.cohort_retention(_known(spark, data_dir))
+
+
+def country_monthly_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.country_monthly_growth_ranking(_sales(spark, data_dir))
+
+
+def product_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled lines told apart into refunds of an earlier sale and others."""
+    return journeys.product_return_lines(cleaned_lines(spark, data_dir))
+
+
+def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.revenue_drivers(cleaned_lines(spark, data_dir), _segments(spark, data_dir))
+
+
 # Distributions and statistics
 
 
