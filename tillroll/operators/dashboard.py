@@ -1,12 +1,10 @@
 """The reporting dashboard's saved slices and the four views computed per slice.
 
 A slice is a saved filter set: a period range, and lists of countries,
-categories and RFM segments (null means no filter). The saved-slice table is
-configuration, so it is read to the driver once, after a size check, and
-each slice becomes one native predicate. Every line is tagged with the ids
-of the slices it passes and exploded, so the line table is scanned once
-with no join against the slice table and no pairs of slices and lines that
-fail. Views then aggregate by slice id plus their own keys.
+categories and RFM segments (null means no filter). Slices are joined to the
+distinct combinations of those attributes, not to the lines, and every line
+then takes the ids of the slices that its combination passes. The views add
+up lines with the same slices before they copy them to each slice.
 """
 
 from __future__ import annotations
@@ -23,11 +21,6 @@ from tillroll.operators.clean import clean_text
 from tillroll.operators.kpi import exact_mean, growth_pct
 from tillroll.session import cut_lineage
 
-# Slices are turned into predicates in groups of this many per pass over the lines.
-SLICES_PER_PASS = 256
-# A saved-slice table larger than this is not dashboard configuration.
-MAX_SLICES = 100_000
-
 LIST_FILTERS = {"countries": "country", "categories": "category", "segments": "_segment"}
 
 
@@ -54,67 +47,30 @@ def _line_period() -> Column:
     return F.when(F.col("year").isNotNull(), period_label(F.col("year"), F.col("month")))
 
 
-# The line attributes every slice filter reads; a predicate depends on nothing else.
+# The line attributes that slice filters read.
 DIMENSIONS = ["_period", "country", "category", "_segment"]
-# Broadcast the per-combination slice ids only up to this many distinct combinations.
-MAX_BROADCAST_COMBINATIONS = 2_000_000
 
 
-def slice_predicate(row) -> Column:
-    """The filter of one saved slice as a native Spark predicate over DIMENSIONS."""
-    conds: list[Column] = []
+def passes_slice() -> Column:
+    """Whether a combination of DIMENSIONS passes all filters of the slice beside it; a missing value passes none."""
     period = F.col("_period")
-    if row["period_from"] is not None:
-        conds.append(F.coalesce(period >= F.lit(row["period_from"]), F.lit(False)))
-    if row["period_to"] is not None:
-        conds.append(F.coalesce(period <= F.lit(row["period_to"]), F.lit(False)))
-    for field, col in LIST_FILTERS.items():
-        values = row[field]
-        if values is None:
-            continue
-        wanted = sorted({v for v in values if v is not None})
-        conds.append(F.coalesce(F.col(col).isin(wanted), F.lit(False)) if wanted else F.lit(False))
-    return reduce(lambda a, b: a & b, conds, F.lit(True))
-
-
-def _slice_ids(rows) -> Column:
-    groups = []
-    for start in range(0, len(rows), SLICES_PER_PASS):
-        chunk = rows[start : start + SLICES_PER_PASS]
-        groups.append(F.array(*[F.when(slice_predicate(r), F.lit(int(r["slice_id"])).cast("bigint")) for r in chunk]))
-    ids = F.flatten(F.array(*groups)) if len(groups) > 1 else groups[0]
-    # array_except drops the nulls of failed predicates (ids are distinct) in generated code.
-    return F.array_except(ids, F.array(F.lit(None).cast("bigint")))
+    tests = {"period_from": period >= F.col("period_from"), "period_to": period <= F.col("period_to")}
+    tests |= {field: F.array_contains(field, F.col(column)) for field, column in LIST_FILTERS.items()}
+    return reduce(lambda a, b: a & b, [F.col(f).isNull() | F.coalesce(t, F.lit(False)) for f, t in tests.items()])
 
 
 def tag_slices(lines: DataFrame, slices: DataFrame, segments: DataFrame) -> DataFrame:
     """Lines passing at least one saved slice, with ``_segment`` and the array ``_slice_ids`` of those slices.
 
-    Predicates only read DIMENSIONS, so they are evaluated once per distinct
-    combination of them (months x countries x categories x segments present,
-    a table that grows with the catalogue, not with the lines); the result is
-    broadcast into the lines after its size is checked. Beyond the limit the
-    predicates are evaluated on every line instead.
+    The combinations grow with the catalogue and the months, not with the lines.
     """
-    norm = normalised_slices(slices)
-    n = norm.count()
-    if n > MAX_SLICES:
-        raise ValueError(f"{n} saved slices; at most {MAX_SLICES} are supported")
-    rows = norm.orderBy("slice_id").collect()
     keyed = attach_segments(lines, segments).withColumn("_period", _line_period())
-    if not rows:
-        return keyed.drop("_period").withColumn("_slice_ids", F.array().cast("array<bigint>")).limit(0)
-    # Stored before the predicates are applied: a filter on grouping columns would
-    # otherwise be pushed below the distinct and evaluated on every line.
-    combos = cut_lineage(keyed.select(*DIMENSIONS).distinct())
-    if combos.count() > MAX_BROADCAST_COMBINATIONS:
-        tagged = keyed.withColumn("_slice_ids", _slice_ids(rows))
-        return tagged.where(F.size("_slice_ids") > 0).drop("_period")
-    ids = combos.withColumn("_slice_ids", _slice_ids(rows)).where(F.size("_slice_ids") > 0)
-    renamed = ids.select(*[F.col(c).alias(f"_d{c}") for c in DIMENSIONS], "_slice_ids")
-    cond = reduce(lambda a, b: a & b, [keyed[c].eqNullSafe(renamed[f"_d{c}"]) for c in DIMENSIONS])
-    joined = keyed.join(F.broadcast(renamed), cond, "inner")
-    return joined.drop(*[f"_d{c}" for c in DIMENSIONS], "_period")
+    # Stored first: the filters would otherwise move below the distinct, onto every line.
+    combinations = cut_lineage(keyed.select(*DIMENSIONS).distinct())
+    passed = combinations.join(normalised_slices(slices), passes_slice())
+    ids = passed.groupBy(*[F.col(c).alias(f"_d{c}") for c in DIMENSIONS]).agg(F.collect_set("slice_id").alias("_slice_ids"))
+    same = reduce(lambda a, b: a & b, [keyed[c].eqNullSafe(ids[f"_d{c}"]) for c in DIMENSIONS])
+    return keyed.join(ids, same).drop(*[f"_d{c}" for c in DIMENSIONS], "_period")
 
 
 def explode_slices(tagged: DataFrame) -> DataFrame:
@@ -123,9 +79,17 @@ def explode_slices(tagged: DataFrame) -> DataFrame:
     return tagged.select(F.explode("_slice_ids").alias("slice_id"), *cols)
 
 
-def slice_lines(lines: DataFrame, slices: DataFrame, segments: DataFrame) -> DataFrame:
-    """One row per (slice, line passing all of the slice's filters), with ``slice_id`` and ``_segment``."""
-    return explode_slices(tag_slices(lines, slices, segments))
+def sliced_orders(tagged: DataFrame) -> DataFrame:
+    """Revenue and units per slice, invoice, customer, country and month."""
+    keys = ["invoice", "customer_id", "country", "year", "month", "is_cancelled", "_segment", "_slice_ids"]
+    totals = [F.sum(c).alias(c) for c in ("revenue", "quantity")]
+    return explode_slices(tagged.groupBy(*keys).agg(*totals))
+
+
+def sliced_products(tagged: DataFrame) -> DataFrame:
+    """Revenue and number of lines per slice and product variant."""
+    keys = ["stockcode", "description", "category", "is_cancelled", "_slice_ids"]
+    return explode_slices(tagged.groupBy(*keys).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("lines")))
 
 
 def dashboard_slice_lines(sliced: DataFrame) -> DataFrame:
@@ -135,7 +99,7 @@ def dashboard_slice_lines(sliced: DataFrame) -> DataFrame:
 def dashboard_overview(sliced: DataFrame) -> DataFrame:
     """Monthly trend and growth of each slice beside its headline KPI cards."""
     sales = sliced.where(~F.col("is_cancelled"))
-    dated = sales.where(F.col("invoicedate").isNotNull())
+    dated = sales.where(F.col("year").isNotNull())
     monthly = dated.groupBy("slice_id", "year", "month").agg(
         F.sum("revenue").alias("_rev"),
         F.count_distinct("invoice").alias("orders"),
@@ -189,7 +153,8 @@ def dashboard_products(sliced: DataFrame, k: int = 20) -> DataFrame:
     sales = sliced.where(~F.col("is_cancelled") & F.col("stockcode").isNotNull() & F.col("category").isNotNull())
     variants = sales.groupBy("slice_id", "stockcode", "description", "category").agg(F.sum("revenue").alias("_rev"))
     rates = sliced.groupBy("slice_id", "stockcode").agg(
-        F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("is_cancelled")).alias("_cancelled")
+        F.sum("lines").alias("_lines"),
+        F.sum(F.when(F.col("is_cancelled"), F.col("lines")).otherwise(0)).alias("_cancelled"),
     ).select("slice_id", "stockcode", rnd(pct(F.col("_cancelled"), F.col("_lines")), 2).alias("cancel_rate"))
     order = [F.desc("_rev"), F.asc("stockcode"), F.asc("description"), F.asc("category")]
     rank = F.row_number().over(Window.partitionBy("slice_id").orderBy(*order))

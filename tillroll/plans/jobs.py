@@ -24,7 +24,7 @@ from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
 from tillroll.plans import reports
-from tillroll.plans.store import cleaned_lines, data_key, derived_table, store_table
+from tillroll.plans.store import cleaned_lines, data_key, derived_table, publish_table, store_table
 from tillroll.session import cut_lineage, output_path
 from tillroll.sources import drops as drops_source
 from tillroll.streaming import ingest as ingest_stream
@@ -50,6 +50,15 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_lines(spark, data_dir)
 
 
+def cleaned_lines_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned lines by year and month, so that a report on some months reads only those."""
+    lines = cleaned_lines(spark, data_dir)
+    # Ranges of time keep the files of a month few and split a busy month over several tasks.
+    ordered = lines.repartitionByRange("year", "month", "invoicedate", "invoice")
+    path = publish_table(spark, ordered, "cleaned_lines_partitioned", ("year", "month"))
+    return spark.read.schema(lines.schema).parquet(path).select(*lines.columns)
+
+
 def select_population(spark: SparkSession, data_dir: str, which: str = "sales") -> DataFrame:
     return C.select_population(cleaned_lines(spark, data_dir), which)
 
@@ -384,32 +393,32 @@ def example_values(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard views per saved slice
 
 
-def _sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         return B.tag_slices(cleaned_lines(spark, data_dir), read_dashboard_slices(spark, data_dir), _segments(spark, data_dir))
 
     # The five views read one stored copy of the lines tagged with their slices.
-    return B.explode_slices(derived_table(spark, data_dir, "dashboard_tagged_lines", build, inputs=("dashboard_slices",)))
+    return derived_table(spark, data_dir, "dashboard_tagged_lines", build, inputs=("dashboard_slices",))
 
 
 def dashboard_slice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.dashboard_slice_lines(_sliced(spark, data_dir))
+    return B.dashboard_slice_lines(B.explode_slices(_tagged(spark, data_dir)))
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.dashboard_overview(_sliced(spark, data_dir))
+    return B.dashboard_overview(B.sliced_orders(_tagged(spark, data_dir)))
 
 
 def dashboard_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.dashboard_geography(_sliced(spark, data_dir))
+    return B.dashboard_geography(B.sliced_orders(_tagged(spark, data_dir)))
 
 
 def dashboard_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.dashboard_products(_sliced(spark, data_dir))
+    return B.dashboard_products(B.sliced_products(_tagged(spark, data_dir)))
 
 
 def dashboard_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.dashboard_segments(_sliced(spark, data_dir))
+    return B.dashboard_segments(B.sliced_orders(_tagged(spark, data_dir)))
 
 
 # Landed export files
@@ -454,7 +463,7 @@ def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the cleaned invoice_lines, merge each landed file in landing order; return the table."""
+    """Start from the cleaned invoice_lines, merge the landed files; return the table."""
     store = merge_ops.CleanedLineStore(spark, output_path(spark, "stores", f"cleaned_lines-{uuid.uuid4().hex[:8]}"))
     store.create(read_invoice_lines(spark, data_dir))
     merge_ops.merge_landed_files(store, read_invoice_drops(spark, data_dir))
@@ -479,6 +488,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 # Composed runs
 
 publish_kpi_tables = reports.publish_kpi_tables
+daily_refresh = reports.daily_refresh
 full_batch_run = reports.full_batch_run
 raw_profile_report = reports.raw_profile_report
 eda_report = reports.eda_report

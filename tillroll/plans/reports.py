@@ -20,10 +20,12 @@ from tillroll.operators import kpi as K
 from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
-from tillroll.plans.store import cleaned_lines
+from tillroll.plans.store import cleaned_lines, publish_table, store_table
 from tillroll.session import output_path
+from tillroll.sources.drops import parse_drops
 from tillroll.sources.files import table_manifest
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.sources.tables import read_invoice_drops, read_invoice_lines
+from tillroll.streaming.merge import CleanedLineStore
 
 
 def as_long(df: DataFrame, section: str, item_cols: Sequence[str] = ()) -> DataFrame:
@@ -104,21 +106,8 @@ def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-PUBLISHED_TABLES = [
-    "cleaned_lines",
-    "kpi_summary",
-    "monthly_kpis",
-    "monthly_trends",
-    "country_kpis",
-    "product_kpis",
-    "customer_summary",
-    "rfm_segments",
-    "bi_extract",
-]
-
-
-def publish_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write the cleaned lines and the report tables under out_dir; return their manifest.
+def publish_tables(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Publish the cleaned lines and the report tables under their fixed names; return their manifest.
 
     ``lines`` should already be stored (it is read by every table); the
     monthly table is written twice because the dashboard loads it under two
@@ -138,31 +127,38 @@ def publish_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataF
         "rfm_segments": G.rfm_segments(known),
         "bi_extract": C.bi_extract(lines),
     }
-    paths = []
-    for name in PUBLISHED_TABLES:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        tables[name].write.mode("errorifexists").parquet(path)
-        paths.append((name, path))
-    return table_manifest(spark, paths)
+    return table_manifest(spark, [(name, publish_table(spark, df, name)) for name, df in tables.items()])
 
 
 def publish_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    out_dir = output_path(spark, "published", uuid.uuid4().hex[:8])
-    return publish_tables(spark, cleaned_lines(spark, data_dir), out_dir)
+    return publish_tables(spark, cleaned_lines(spark, data_dir))
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all tables, merge the landed files into the cleaned lines and publish again.
+
+    Unreadable records of the files go to a quarantine table. Returns the rows of each
+    table before and after.
+    """
+    store = CleanedLineStore(spark, output_path(spark, "stores", f"daily-{uuid.uuid4().hex[:8]}"))
+    store.create(read_invoice_lines(spark, data_dir))
+    before = publish_tables(spark, store.table())
+    parsed, quarantine = parse_drops(read_invoice_drops(spark, data_dir))
+    store_table(spark, quarantine, "drop_quarantine")
+    store.merge(parsed)
+    after = publish_tables(spark, store.table())
+    return before.select("table_name", F.col("row_count").alias("rows_before")).join(
+        after.select("table_name", F.col("row_count").alias("rows_after")), "table_name"
+    )
 
 
 def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean once, publish the KPI tables, store the three reports; return the manifest of all outputs."""
-    out_dir = output_path(spark, "batch", uuid.uuid4().hex[:8])
-    published = publish_tables(spark, cleaned_lines(spark, data_dir), out_dir)
+    """Clean once, publish the KPI tables and the three reports; return the manifest of all outputs."""
+    published = publish_kpi_tables(spark, data_dir)
     reports = {
         "raw_profile_report": raw_profile_report(spark, data_dir),
         "eda_report": eda_report(spark, data_dir),
         "statistics_report": statistics_report(spark, data_dir),
     }
-    paths = []
-    for name, df in reports.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths.append((name, path))
+    paths = [(name, publish_table(spark, df, name)) for name, df in reports.items()]
     return published.unionByName(table_manifest(spark, paths))

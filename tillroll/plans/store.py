@@ -3,7 +3,7 @@
 Downstream reports read the cleaned line table, not the raw export: the
 cleaning (with its one shuffle) runs once per input version and run, and
 every report starts from a Parquet scan with column pruning and pushed
-filters. Tables are written below this run's own folder, so storing never
+filters. Published tables have a fixed name for their latest version. Tables are written below this run's own folder, so storing never
 replaces a path the run did not create.
 """
 
@@ -48,6 +48,20 @@ def stored_path(spark: SparkSession, name: str, key: str) -> str:
     return output_path(spark, "tables", f"{name}-{key}")
 
 
+def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write a new version of a table, let its fixed name in the catalog stand for it, and return its path.
+
+    The name is a view that switches once the version is complete. Readers see the earlier
+    version or this one, never a mixture, and a failed write leaves the earlier one in place.
+    """
+    path = stored_path(spark, name, uuid.uuid4().hex[:12])
+    # Without rows there would be no partition, and so no file to tell the columns.
+    df.write.partitionBy(*(() if df.isEmpty() else partition_by)).parquet(path)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+    return path
+
+
 def _build_lock(slot: tuple) -> threading.Lock:
     with _lock:
         return _building.setdefault(slot, threading.Lock())

@@ -38,8 +38,11 @@ def read_dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_signature(data_dir: str, name: str) -> str:
-    """Size and modification time of a local table, to tell input versions apart."""
+    """Size and modification time of a table, to tell input versions apart."""
     path = table_path(data_dir, name)
+    if "://" in path:
+        files = SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        return "-".join(map(str, files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first()))
     try:
         st = os.stat(path)
     except OSError:
