@@ -6,8 +6,10 @@
    bucket's first document through odd sketches: parity bitmaps of the samples, whose XOR
    shows how much two sets differ. Documents that are far apart there met by chance.
    The others form clusters.
-3. Within a cluster the links are confirmed on full sets. Large clusters are split into
-   blocks, and each task compares two blocks, reporting only links that join two groups.
+3. Links are confirmed on full sets. In a cluster too large for one task, each document is
+   first compared with the most similar first document of its buckets alone, which joins
+   most of them. What is still apart is compared in blocks, two to a task: all documents
+   outside the largest group with each other and with that group, never that group with itself.
 
 A pair with a similarity of 0.8 misses all 32 bands with a chance of 6 in 100,000.
 """
@@ -36,7 +38,7 @@ SKETCH_LONGS = 8
 #: Estimated similarity below which two documents of a bucket count as met by chance.
 CLUSTER_SIMILARITY = 0.5
 #: Text compared by one task: two blocks of at most about this many bytes.
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_000_000
 
 _SAMPLES = BANDS * BAND_ROWS
 _random = np.random.default_rng(20210104)
@@ -100,28 +102,56 @@ def signatures(text: Column, size: int = SHINGLE_WORDS) -> Column:
     return sign.asNondeterministic()(text)
 
 
-def _clusters(classes: DataFrame) -> DataFrame:
-    """Rows (node, component) of classes that may be linked, from buckets and odd sketches."""
+def _near_pairs(classes: DataFrame) -> DataFrame:
+    """Rows (first, doc, similarity) of classes that may be linked, from buckets and odd sketches."""
     buckets = classes.select("doc", F.explode("bands").alias("band"))
     first = buckets.groupBy("band").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     met = buckets.join(first.select("band", "first"), "band").where("doc != first").select("first", "doc").distinct()
     sketches = classes.select("doc", "sketch")
     compared = met.join(sketches, "doc").join(sketches.toDF("first", "first_sketch"), "first")
-    near = compared.where(sketch_similarity(F.col("sketch"), F.col("first_sketch")) >= CLUSTER_SIMILARITY)
-    return connected_components(near.select(F.col("first").alias("a"), F.col("doc").alias("b")))
+    similarity = sketch_similarity(F.col("sketch"), F.col("first_sketch")).alias("similarity")
+    return compared.select("first", "doc", similarity).where(F.col("similarity") >= CLUSTER_SIMILARITY)
 
 
-def link_block(ids: np.ndarray, texts: list[str], sides: np.ndarray, size: int, percent: int) -> list[tuple[int, int]]:
+def are_linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def _links_to_nearest(near: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) of documents with the most similar first document of their buckets."""
+    nearest = near.groupBy("doc").agg(F.max_by("first", F.struct("similarity", -F.col("first"))).alias("first"))
+    both = nearest.join(texts, "doc").join(texts.toDF("first", "first_text"), "first")
+
+    @F.pandas_udf("boolean")
+    def linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        before, known = None, shingle_set(None, size)
+        for own, firsts in batches:
+            found = []
+            for text, first in zip(own, firsts):
+                # The rows of one first document mostly follow one another.
+                if first != before:
+                    before, known = first, shingle_set(first, size)
+                found.append(are_linked(shingle_set(text, size), known, percent))
+            yield pd.Series(found, dtype=bool)
+
+    return both.where(linked.asNondeterministic()("text", "first_text")).select(F.col("first").alias("a"), F.col("doc").alias("b"))
+
+
+def link_block(
+    ids: np.ndarray, texts: list[str], sides: np.ndarray, joined: np.ndarray, size: int, percent: int
+) -> list[tuple[int, int]]:
     """Confirmed links between two blocks (sides 0 and 1), or within one, that join different groups.
 
     A document is compared with all others in one step, by marking its shingles in the
-    concatenated sets. Links inside groups that are already joined add nothing and are left out.
+    concatenated sets. Links inside groups that are already joined, at first those with equal
+    values in ``joined``, add nothing and are left out.
     """
     sets = [shingle_set(t, size) for t in texts]
     lengths = np.array([len(s) for s in sets])
     starts = np.cumsum(lengths) - lengths
     shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    group = np.arange(len(ids))
+    group = np.unique(joined, return_inverse=True)[1]
     marked = np.zeros(shingles.max() + 1, bool)
     links = []
     within = sides.min() == sides.max()
@@ -143,28 +173,78 @@ def link_block(ids: np.ndarray, texts: list[str], sides: np.ndarray, size: int,
     return links
 
 
-def _confirmed(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) within each cluster of ``members`` (component, doc, text)."""
-    bytes_ = members.groupBy("component").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    blocks = bytes_.select("component", F.floor(F.col("bytes") / F.lit(BLOCK_BYTES)).cast("int").alias("last"))
-    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("last") + 1).cast("int"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+def _blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Place the members (component, doc, n_bytes) of clusters that are not yet one group in blocks.
+
+    Documents outside the largest group get the first blocks, numbered below ``n_open``. A
+    cluster that fits in one block gets one.
+    """
+    known = groups.select(F.col("node").alias("doc"), F.col("component").alias("joined"))
+    members = members.join(known, "doc", "left").withColumn("joined", F.coalesce("joined", "doc"))
+    sizes = members.groupBy("component", "joined").agg(F.sum("n_bytes").alias("bytes"))
+    plan = sizes.groupBy("component").agg(
+        F.max_by("joined", F.struct("bytes", "joined")).alias("largest"),
+        F.max("bytes").alias("largest_bytes"),
+        F.sum("bytes").alias("bytes"),
+        F.count("*").alias("n_groups"),
+    )
+
+    def blocks(size: Column) -> Column:
+        return F.floor(size / F.lit(BLOCK_BYTES)).cast("int") + 1
+
+    plan = plan.where("n_groups > 1").select(
+        "component",
+        "largest",
+        blocks(F.col("bytes") - F.col("largest_bytes")).alias("n_open"),
+        F.when(F.col("bytes") > BLOCK_BYTES, blocks(F.col("largest_bytes"))).otherwise(0).alias("n_largest"),
+    )
+    within = F.xxhash64("doc")
+    settled = (F.col("joined") == F.col("largest")) & (F.col("n_largest") > 0)
+    block = F.when(settled, F.col("n_open") + F.pmod(within, F.greatest("n_largest", F.lit(1)))).otherwise(F.pmod(within, "n_open"))
+    others = F.when(settled, F.col("n_open")).otherwise(F.col("n_open") + F.col("n_largest"))
+    return members.join(plan, "component").select(
+        "component", "doc", "joined", block.cast("int").alias("block"), others.alias("n_others")
+    )
+
+
+def _links_in_blocks(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between different groups of each cluster."""
+    paired = placed.join(texts, "doc").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
     paired = paired.select(
         "component",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
         (F.col("block") > F.col("other")).cast("int").alias("side"),
         "doc",
+        "joined",
         "text",
     )
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
-        found = link_block(block.doc.to_numpy(), block.text.tolist(), block.side.to_numpy(), size, percent)
+        ids, sides, joined = (block[c].to_numpy() for c in ("doc", "side", "joined"))
+        found = link_block(ids, block.text.tolist(), sides, joined, size, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return paired.groupBy("component", "low", "high").applyInPandas(link, "a long, b long")
 
 
+def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all classes of documents (doc, text) which are near-duplicates of one another."""
+    spark = docs.sparkSession
+    near = store_table(spark, _near_pairs(classes), "near-pairs")
+    clusters = connected_components(near, "first", "doc").withColumnRenamed("node", "doc")
+    texts = likely_members(docs, "doc", clusters, "doc").where("text is not null")
+    members = clusters.join(classes, "doc").groupBy("component", "doc").agg(F.sum("n_bytes").alias("n_bytes"))
+    members = store_table(spark, members, "cluster-members")
+
+    large = members.groupBy("component").agg(F.sum("n_bytes").alias("bytes")).where(F.col("bytes") > BLOCK_BYTES)
+    crowded = members.join(large, "component", "left_semi").select("doc")
+    crowded = store_table(spark, near.join(crowded, "doc", "left_semi"), "crowded-pairs")
+    nearest = store_table(spark, _links_to_nearest(crowded, texts, size, percent), "nearest-links")
+    placed = _blocks(members, connected_components(nearest))
+    return nearest.union(_links_in_blocks(placed, texts, size, percent))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -179,17 +259,14 @@ def near_duplicates(
     repeat an id are one document as to groups, and all rows of a kept id are kept.
     """
     spark = docs.sparkSession
-    signed = docs.select(F.col(id_col).cast("long").alias("doc"), signatures(F.col(text_col), size).alias("s"))
-    signed = store_table(spark, signed.select("doc", "s.*"), "signatures")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    signed = texts.select("doc", F.octet_length("text").alias("n_bytes"), signatures(F.col("text"), size).alias("s"))
+    signed = store_table(spark, signed.select("doc", "n_bytes", "s.*"), "signatures")
     known = signed.where("doc is not null and set_id is not null")
     sets = known.groupBy("set_id").agg(F.min("doc").alias("doc"))
-    classes = known.join(sets, ["set_id", "doc"]).dropDuplicates(["set_id"]).select("doc", "bands", "sketch")
+    classes = known.join(sets, ["set_id", "doc"]).dropDuplicates(["set_id"]).select("doc", "n_bytes", "bands", "sketch")
 
-    clusters = _clusters(classes)
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
-    texts = likely_members(texts, "node", clusters, "node")
-    members = clusters.join(texts, "node").where("text is not null").select("component", F.col("node").alias("doc"), "text")
-    links = _confirmed(members, size, percent)
+    links = _links(texts, classes, size, percent)
     copies = known.join(sets.withColumnRenamed("doc", "first"), "set_id").where("doc != first")
     links = links.union(copies.select("first", "doc"))
     groups = connected_components(links)

@@ -72,18 +72,33 @@ def mark_revisits(records: DataFrame) -> DataFrame:
 def assign_shards(records: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add the ``shard`` of each record: consecutive key ranges of about ``shard_bytes`` of payload.
 
-    The ranges follow from a histogram of payload bytes over the span of the keys, so
-    they depend on the data alone and not on how Spark sampled or split it.
+    A histogram of payload bytes over the span of the keys tells how many bytes come before
+    a record, evenly spread within a bin, so that a bin of any size is cut into as many
+    shards as it needs. A key with more than a shard of pages is counted on its own, behind
+    its bin, and its pages are spread by address and payload. The ranges depend on the data
+    alone and not on how Spark sampled or split it.
     """
-    span = records.agg(F.min("key").alias("low"), F.max("key").alias("high"))
-    low, high = span.first()
+    low, high = records.agg(F.min("key"), F.max("key")).first()
     low, high = low or 0, high or 0
     width = (high - low) // HISTOGRAM_BINS + 1
-    bin_ = F.coalesce(F.floor((F.col("key") - F.lit(low)) / F.lit(width)), F.lit(0)).cast("int")
-    sizes = records.groupBy(bin_.alias("bin")).agg(F.sum(F.octet_length("payload") + 500).alias("bytes"))
-    before = F.sum("bytes").over(Window.orderBy("bin")) - F.col("bytes")
-    shards = sizes.select("bin", F.floor(before / F.lit(shard_bytes)).cast("int").alias("shard"))
-    return records.withColumn("bin", bin_).join(F.broadcast(shards), "bin").drop("bin")
+    size = F.sum(F.octet_length("payload") + 500).alias("bytes")
+    key = F.coalesce("key", F.lit(low))
+    heavy = records.groupBy(key.alias("heavy")).agg(size).where(F.col("bytes") > shard_bytes).select("heavy")
+    heavy = store_table(records.sparkSession, heavy, "heavy-keys")
+
+    offset = key - F.lit(low)
+    bin_ = F.floor(offset / F.lit(width))
+    alone = F.col("heavy").isNotNull()
+    placed = records.join(heavy, key == F.col("heavy"), "left").select(
+        *records.columns, bin_.alias("bin"), alone.alias("alone"), F.when(alone, key).otherwise(bin_).alias("part")
+    )
+    sizes = placed.groupBy("bin", "alone", "part").agg(size)
+    before = F.sum("bytes").over(Window.orderBy("bin", "alone", "part")) - F.col("bytes")
+    sizes = store_table(records.sparkSession, sizes.select("alone", "part", "bytes", before.alias("before")), "key-ranges")
+    spread = F.pmod(F.xxhash64("url", "digest"), F.lit(1 << 20)) / F.lit(1 << 20)
+    within = F.when(F.col("alone"), spread).otherwise(offset % F.lit(width) / F.lit(width))
+    shard = F.floor((F.col("before") + F.col("bytes") * within) / F.lit(shard_bytes)).cast("int")
+    return placed.join(sizes, ["alone", "part"]).select(*records.columns, shard.alias("shard"))
 
 
 @dataclass
