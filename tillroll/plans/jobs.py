@@ -31,6 +31,7 @@ from tillroll.streaming import ingest as ingest_stream
 from tillroll.streaming import kpis as kpi_stream
 from tillroll.streaming import merge as merge_ops
 from tillroll.streaming.snapshots import read_latest_snapshot
+from tillroll.sources.files import read_table_csv, write_table
 from tillroll.sources.tables import read_dashboard_slices, read_invoice_drops, read_invoice_lines, read_table
 
 
@@ -59,6 +60,19 @@ def cleaned_lines_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(lines.schema).parquet(path).select(*lines.columns)
 
 
+def cleaned_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned lines as headed CSV files and read them back with their types.
+
+    The session's view ``cleaned_lines_csv`` moves to the new files once they are complete.
+    """
+    lines = cleaned_lines(spark, data_dir)
+    path = output_path(spark, "csv", f"cleaned_lines-{uuid.uuid4().hex[:12]}")
+    write_table(lines, path, "csv")
+    reloaded = read_table_csv(spark, path, lines.schema)
+    reloaded.createOrReplaceTempView("cleaned_lines_csv")
+    return reloaded
+
+
 def select_population(spark: SparkSession, data_dir: str, which: str = "sales") -> DataFrame:
     return C.select_population(cleaned_lines(spark, data_dir), which)
 
