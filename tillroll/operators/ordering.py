@@ -103,9 +103,12 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     interpolation: str = "linear",
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
+    A ``weight`` column tells how many times each row counts.
+
     With ``interpolation="nearest_rank"`` the answer is instead the value at
     1-based position ceil(p * n), always a value of the data.
 
@@ -116,7 +119,8 @@ def exact_quantiles(
     Groups without values are absent.
     """
     g = list(group_cols)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_w"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value)
+    counts = counts.agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_w"))
     cum = with_running_total(counts, [value], "_w", g, name="_cum")
     cum = cum.withColumn("_first", F.col("_cum") - F.col("_w"))
     totals = cum.groupBy(*g).agg(F.max("_cum").alias("_n"))
