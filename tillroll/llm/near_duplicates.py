@@ -4,8 +4,9 @@
    Documents with the same set are one class, and only its first member goes on.
 2. Documents that agree in a band of samples meet in a bucket. Each is compared with the
    bucket's first document through odd sketches: parity bitmaps of the samples, whose XOR
-   shows how much two sets differ. Documents that are far apart there met by chance.
-   The others form clusters.
+   shows how much two sets differ. Those that are not close to it are compared with one
+   another as well, since two near-duplicates may both be unlike the first document.
+   Documents that are far apart met by chance. The others form clusters.
 3. Links are confirmed on full sets. In a cluster too large for one task, each document is
    first compared with the most similar first document of its buckets alone, which joins
    most of them. What is still apart is compared in blocks, two to a task: all documents
@@ -37,6 +38,12 @@ BANDS, BAND_ROWS = 32, 6
 SKETCH_LONGS = 8
 #: Estimated similarity below which two documents of a bucket count as met by chance.
 CLUSTER_SIMILARITY = 0.5
+#: How far the estimate of a pair that is compared directly may lie below the similarity of links.
+LINK_MARGIN = 0.15
+#: Allowance for the error of estimates where one similarity is inferred from two others.
+SKETCH_ERROR = 0.1
+#: Members of buckets compared by one task: two blocks of at most about this many.
+BUCKET_ROWS = 8_000
 #: Text compared by one task: two blocks of at most about this many bytes.
 BLOCK_BYTES = 1_000_000
 
@@ -102,15 +109,98 @@ def signatures(text: Column, size: int = SHINGLE_WORDS) -> Column:
     return sign.asNondeterministic()(text)
 
 
-def _near_pairs(classes: DataFrame) -> DataFrame:
+def linked_members(docs: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int, float]]:
+    """Rows (first, doc, similarity) that join the members of one bucket which may be linked.
+
+    Each document in turn is compared with all later ones. Those that are almost equal to it need
+    no turn of their own, since whatever is linked with them is similar to it too. Of the pairs
+    found, those that join two groups are returned, and each document's most similar one.
+    """
+    similar = percent / 100 - LINK_MARGIN
+    settled = similar + 1 - percent / 100 + SKETCH_ERROR
+    order = np.argsort(docs)
+    docs, sketches = docs[order], sketches[order]
+    group, waiting = np.arange(len(docs)), np.ones(len(docs), bool)
+    best, nearest = np.zeros(len(docs)), np.zeros(len(docs), np.int64)
+    found = []
+    for i in range(len(docs) - 1):
+        if not waiting[i]:
+            continue
+        later = i + 1 + np.flatnonzero(waiting[i + 1 :])
+        differ = np.bitwise_count(sketches[later] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        bits = 64 * SKETCH_LONGS
+        similarity = 1 + np.log(np.maximum(1 - 2 * differ / bits, 1 / bits)) * (bits / (4 * _SAMPLES))
+        near = similarity >= similar
+        if not near.any():
+            continue
+        later, similarity = later[near], similarity[near]
+        waiting[later[similarity >= settled]] = False
+        closer = similarity > best[later]
+        best[later[closer]], nearest[later[closer]] = similarity[closer], i
+        for j, value in zip(later.tolist(), similarity.tolist()):
+            if group[j] != group[i]:
+                found.append((int(docs[i]), int(docs[j]), value))
+                group[group == group[j]] = group[i]
+    known = np.flatnonzero(best)
+    return found + list(zip(docs[nearest[known]].tolist(), docs[known].tolist(), best[known].tolist()))
+
+
+def _pairs_behind_first(left: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Rows (first, doc, similarity) among the members (band, doc) that their bucket's first document left open.
+
+    Small buckets share a task. Those of more than BUCKET_ROWS members are cut into blocks,
+    and every two blocks meet in a task.
+    """
+    sizes = left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = store_table(left.sparkSession, sizes, "open-buckets")
+    n_tasks = (sizes.agg(F.sum("n")).first()[0] or 0) // BUCKET_ROWS + 1
+    n_blocks = F.floor((F.col("n") - 1) / BUCKET_ROWS).cast("int") + 1
+    placed = left.join(sizes, "band").select(
+        "band",
+        "doc",
+        F.when(n_blocks > 1, F.col("band")).otherwise(F.pmod(F.xxhash64("band"), F.lit(n_tasks))).alias("part"),
+        F.pmod(F.xxhash64("doc"), n_blocks).cast("int").alias("block"),
+        n_blocks.alias("n_blocks"),
+    )
+    # Two blocks hold all pairs of their members, so a block is paired with itself only when it is alone.
+    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
+    paired = placed.select("*", other).where("block != other or n_blocks = 1").join(sketches, "doc")
+    paired = paired.select(
+        "part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "band", "doc", "sketch"
+    )
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        order = np.argsort(rows.band.to_numpy(), kind="stable")
+        bands, docs = rows.band.to_numpy()[order], rows.doc.to_numpy()[order]
+        sketches = np.stack(rows.sketch.to_numpy())[order].view(np.uint64)
+        starts = np.flatnonzero(np.diff(bands)) + 1
+        found = set()
+        for a, b in zip([0, *starts.tolist()], [*starts.tolist(), len(bands)]):
+            found.update(linked_members(docs[a:b], sketches[a:b], percent))
+        return pd.DataFrame(list(found), columns=["first", "doc", "similarity"]).astype(
+            {"first": "int64", "doc": "int64", "similarity": "float64"}
+        )
+
+    return paired.groupBy("part", "low", "high").applyInPandas(link, "first long, doc long, similarity double")
+
+
+def _near_pairs(classes: DataFrame, percent: int) -> DataFrame:
     """Rows (first, doc, similarity) of classes that may be linked, from buckets and odd sketches."""
+    spark = classes.sparkSession
     buckets = classes.select("doc", F.explode("bands").alias("band"))
     first = buckets.groupBy("band").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    met = buckets.join(first.select("band", "first"), "band").where("doc != first").select("first", "doc").distinct()
+    members = buckets.join(first.select("band", "first"), "band").where("doc != first").select("band", "first", "doc")
+    members = store_table(spark, members, "bucket-members")
     sketches = classes.select("doc", "sketch")
-    compared = met.join(sketches, "doc").join(sketches.toDF("first", "first_sketch"), "first")
+    compared = members.select("first", "doc").distinct().join(sketches, "doc")
+    compared = compared.join(sketches.toDF("first", "first_sketch"), "first")
     similarity = sketch_similarity(F.col("sketch"), F.col("first_sketch")).alias("similarity")
-    return compared.select("first", "doc", similarity).where(F.col("similarity") >= CLUSTER_SIMILARITY)
+    near = compared.select("first", "doc", similarity).where(F.col("similarity") >= CLUSTER_SIMILARITY)
+    near = store_table(spark, near, "first-pairs")
+
+    settled = near.where(F.col("similarity") >= CLUSTER_SIMILARITY + 1 - percent / 100 + SKETCH_ERROR)
+    left = members.join(settled, ["first", "doc"], "left_anti").select("band", "doc")
+    return near.union(_pairs_behind_first(left, sketches, percent))
 
 
 def are_linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -231,7 +321,7 @@ def _links_in_blocks(placed: DataFrame, texts: DataFrame, size: int, percent: in
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that join all classes of documents (doc, text) which are near-duplicates of one another."""
     spark = docs.sparkSession
-    near = store_table(spark, _near_pairs(classes), "near-pairs")
+    near = store_table(spark, _near_pairs(classes, percent), "near-pairs")
     clusters = connected_components(near, "first", "doc").withColumnRenamed("node", "doc")
     texts = likely_members(docs, "doc", clusters, "doc").where("text is not null")
     members = clusters.join(classes, "doc").groupBy("component", "doc").agg(F.sum("n_bytes").alias("n_bytes"))
