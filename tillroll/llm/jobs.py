@@ -15,6 +15,7 @@ from tillroll.llm import (
     contamination,
     language_evidence,
     merge_dropout,
+    mixture_packing,
     near_duplicates,
     quality_classifier,
     repeated_passages,
@@ -92,3 +93,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document repeats from an earlier one."""
     return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the training sequences, with a checksum of its token ids."""
+    packed = mixture_packing.pack(_table(spark, data_dir, "documents"), mixture_packing.vocabulary_path())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
