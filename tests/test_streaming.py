@@ -21,7 +21,7 @@ from tillroll.streaming.snapshots import read_latest_snapshot
 
 
 def _split_table(src: str, out_dir: str, name: str, parts: int, seed: int = 7) -> list[str]:
-    """Write the table's rows, shuffled, as several Parquet files named name-NNN.parquet."""
+    """Write the table's rows, shuffled, as several Parquet files."""
     table = pq.read_table(src)
     order = np.random.default_rng(seed).permutation(table.num_rows)
     chunks = np.array_split(order, parts)
@@ -42,11 +42,13 @@ def staged():
     return landing
 
 
-def _run_in_two_goes(spark, landing, state_fn, finish, schema):
+def _run_in_two_goes(spark, landing, report, schema):
     """Feed the first half of the files, stop, add the rest, restart on the same checkpoint."""
     work = tempfile.mkdtemp(prefix="tillroll-stream-run-")
-    feed = os.path.join(work, "feed")
+    feed = os.path.join(work, "feed", "invoice_lines.parquet")
     os.makedirs(feed)
+    # A table with a similar name beside it must not be read.
+    os.link(os.path.join(landing, os.listdir(landing)[0]), os.path.join(work, "feed", "invoice_lines_2021.parquet"))
     files = sorted(os.listdir(landing))
     for f in files[:3]:
         os.link(os.path.join(landing, f), os.path.join(feed, f))
@@ -54,20 +56,20 @@ def _run_in_two_goes(spark, landing, state_fn, finish, schema):
         if go == 1:
             for f in files[3:]:
                 os.link(os.path.join(landing, f), os.path.join(feed, f))
-        state = state_fn(kpis.raw_lines_stream(spark, feed, max_files=1))
-        kpis.start_snapshot_query(state, finish, f"{work}/snap", f"{work}/ckpt").awaitTermination()
-    return read_latest_snapshot(spark, f"{work}/snap", schema)
+        stream = kpis.raw_lines_stream(spark, os.path.dirname(feed), max_files=1)
+        kpis.start_report_query(stream, report, f"{work}/kpis").awaitTermination()
+    return read_latest_snapshot(spark, f"{work}/kpis/snapshots", schema)
 
 
 def test_stream_monthly_kpis_equals_batch(spark, staged):
-    got = _run_in_two_goes(spark, staged, kpis.monthly_state, kpis.finish_monthly, kpis.MONTHLY_SCHEMA)
+    got = _run_in_two_goes(spark, staged, kpis.MONTHLY_KPIS, kpis.MONTHLY_SCHEMA)
     lines = C.clean_lines(read_invoice_lines(spark, scale_dir("sf0.001")))
     want = K.monthly_kpis(C.select_population(lines, "sales"))
     assert_same_rows(got.toPandas(), want.toPandas())
 
 
 def test_stream_kpi_summary_equals_batch(spark, staged):
-    got = _run_in_two_goes(spark, staged, kpis.summary_state, kpis.finish_summary, kpis.SUMMARY_SCHEMA)
+    got = _run_in_two_goes(spark, staged, kpis.KPI_SUMMARY, kpis.SUMMARY_SCHEMA)
     lines = C.clean_lines(read_invoice_lines(spark, scale_dir("sf0.001")))
     assert_same_rows(got.toPandas(), K.kpi_summary(lines).toPandas())
 
@@ -80,16 +82,16 @@ def _drops_batch_result(spark, folder):
 def test_stream_invoice_drops_survives_restart(spark):
     folder = scale_dir("sf0.01")
     work = tempfile.mkdtemp(prefix="tillroll-drops-run-")
-    feed = os.path.join(work, "feed")
+    feed = os.path.join(work, "feed", "invoice_drops.parquet")
     os.makedirs(feed)
     files = _split_table(f"{folder}/invoice_drops.parquet", work, "invoice_drops", 4)
     for go, chunk in enumerate((files[:2], files[2:])):
         for f in chunk:
             os.link(f, os.path.join(feed, os.path.basename(f)))
-        source = ingest.listing_table_stream(spark, feed, max_files=1)
+        source = ingest.listing_table_stream(spark, os.path.dirname(feed), max_files=1)
         for q in ingest.start_drop_ingest(source, f"{work}/lines", f"{work}/quarantine", f"{work}/ckpt"):
             q.awaitTermination()
-    got = spark.read.parquet(f"{work}/lines")
+    got = CleanedLineStore(spark, f"{work}/lines").table()
     assert_same_rows(got.toPandas(), _drops_batch_result(spark, folder).toPandas())
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     assert quarantined == parse_drops(spark.read.parquet(f"{folder}/invoice_drops.parquet"))[1].count()
@@ -130,3 +132,13 @@ def test_registered_stream_jobs_equal_batch_on_odd_tables(spark):
     assert_same_rows(jobs.stream_monthly_kpis(spark, folder).toPandas(), jobs.monthly_kpis(spark, folder).toPandas())
     assert_same_rows(jobs.stream_kpi_summary(spark, folder).toPandas(), jobs.kpi_summary(spark, folder).toPandas())
     assert_same_rows(jobs.stream_invoice_drops(spark, folder).toPandas(), _drops_batch_result(spark, folder).toPandas())
+
+
+def test_merge_into_a_store_without_rows(spark):
+    folder = scale_dir("sf0.001")
+    raw = read_invoice_lines(spark, folder)
+    store = CleanedLineStore(spark, f"{tempfile.mkdtemp(prefix='tillroll-merge-')}/store")
+    store.create(raw.limit(0))
+    assert store.table().count() == 0
+    store.merge(raw)
+    assert_same_rows(store.table().toPandas(), C.clean_lines(raw).toPandas())

@@ -142,15 +142,19 @@ def _monthly_aggregates(dated_sales: DataFrame, keys: list[str], count_guest: bo
     )
 
 
-def monthly_kpis(sales: DataFrame, count_guest: bool = True) -> DataFrame:
-    """Monthly KPI table; growth compares with the previous month present (no gap filling)."""
+def monthly_totals(sales: DataFrame, count_guest: bool = True) -> DataFrame:
+    """Revenue, orders, items and customers of each month with dated sales, from which its KPIs follow."""
     dated = sales.where(F.col("invoicedate").isNotNull()).select(
         "year", "month", "revenue", "invoice", "quantity", "customer_id"
     )
-    agg = _monthly_aggregates(dated, [], count_guest)
+    return _monthly_aggregates(dated, [], count_guest)
+
+
+def kpis_of_months(totals: DataFrame) -> DataFrame:
+    """The monthly KPI table from ``monthly_totals``; growth compares with the previous month present (no gap filling)."""
     w = Window.orderBy("year", "month")
     revenue = money(F.col("_rev"))
-    return agg.select(
+    return totals.select(
         "year",
         "month",
         F.date_format(F.make_date("year", "month", F.lit(1)), "MMMM").alias("month_name"),
@@ -164,6 +168,11 @@ def monthly_kpis(sales: DataFrame, count_guest: bool = True) -> DataFrame:
     )
 
 
+def monthly_kpis(sales: DataFrame, count_guest: bool = True) -> DataFrame:
+    """Monthly KPI table."""
+    return kpis_of_months(monthly_totals(sales, count_guest))
+
+
 def monthly_kpis_by_country(sales: DataFrame) -> DataFrame:
     dated = sales.where(F.col("invoicedate").isNotNull()).select(
         "country", "year", "month", "revenue", "invoice", "quantity", "customer_id"

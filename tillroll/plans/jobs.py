@@ -457,22 +457,20 @@ def stream_invoice_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     source = ingest_stream.listing_table_stream(spark, data_dir, "invoice_drops", max_files=1)
     for q in ingest_stream.start_drop_ingest(source, lines_path, quarantine_path, f"{root}/checkpoints"):
         q.awaitTermination()
-    return spark.read.parquet(lines_path)
+    return merge_ops.CleanedLineStore(spark, lines_path).table()
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs maintained by a streaming query over the raw lines; returns the latest snapshot."""
     root = output_path(spark, "streams", "monthly_kpis", data_key(data_dir))
-    state = kpi_stream.monthly_state(kpi_stream.raw_lines_stream(spark, data_dir, max_files=1))
-    kpi_stream.start_snapshot_query(state, kpi_stream.finish_monthly, f"{root}/snapshots", f"{root}/checkpoint").awaitTermination()
+    kpi_stream.start_report_query(kpi_stream.raw_lines_stream(spark, data_dir, max_files=1), kpi_stream.MONTHLY_KPIS, root).awaitTermination()
     return read_latest_snapshot(spark, f"{root}/snapshots", kpi_stream.MONTHLY_SCHEMA)
 
 
 def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPI row maintained by a streaming query over the raw lines."""
     root = output_path(spark, "streams", "kpi_summary", data_key(data_dir))
-    state = kpi_stream.summary_state(kpi_stream.raw_lines_stream(spark, data_dir, max_files=1))
-    kpi_stream.start_snapshot_query(state, kpi_stream.finish_summary, f"{root}/snapshots", f"{root}/checkpoint").awaitTermination()
+    kpi_stream.start_report_query(kpi_stream.raw_lines_stream(spark, data_dir, max_files=1), kpi_stream.KPI_SUMMARY, root).awaitTermination()
     return read_latest_snapshot(spark, f"{root}/snapshots", kpi_stream.SUMMARY_SCHEMA)
 
 

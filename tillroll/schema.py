@@ -64,6 +64,12 @@ CLEANED_COLUMNS = BASE_COLUMNS + [
     "category",
 ]
 
+CLEANED_DDL = (
+    "invoice string, stockcode string, description string, quantity bigint, invoicedate timestamp_ntz, "
+    "price decimal(18,4), customer_id string, country string, year int, month int, month_name string, quarter int, "
+    "day_of_week string, hour int, is_cancelled boolean, revenue decimal(28,4), abs_revenue decimal(28,4), category string"
+)
+
 # Column order the BI dashboard loads.
 BI_COLUMNS = [
     "invoice",

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schema as S
 
@@ -22,6 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A table, stored as a file or as a folder of files, as a stream of its rows; new files add to it."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # A stream reads single files only through a pattern; this one fits no other name.
+    return reader.parquet(table_path(data_dir, name).removesuffix(".parquet") + "[.]parquet")
+
+
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines, eight columns in export order, typed as the raw schema."""
     df = read_table(spark, data_dir, "invoice_lines")

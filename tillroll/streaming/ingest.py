@@ -2,28 +2,22 @@
 
 Landed files arrive as a stream of (path, modificationTime, length,
 content) rows, either from Spark's ``binaryFile`` source over a landing
-folder or from a Parquet listing table. Records are parsed and typed
-without state; equal raw rows are removed across all files with streaming
-``dropDuplicates`` on the eight raw values; the rest of the cleaning is
-row-wise. Output goes to a Parquet file sink, which with the query's
-checkpoint is exactly-once: a restart neither loses nor repeats a file.
-Unreadable records go to a second file sink as quarantine.
-
-There is no watermark: a line is accepted whatever its delay, so the
-de-duplication state keeps every distinct raw row seen. On large streams
-use the RocksDB state store provider.
+folder or from a Parquet listing table. Each batch is parsed and merged into
+the stored cleaned lines, which adds only raw rows not seen before: they are
+looked up in the months the batch falls in, so no state grows with the
+history, and a line is accepted whatever its delay. A batch repeated after a
+restart adds nothing. Unreadable records go to a file sink as quarantine.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll import schema as S
-from tillroll.operators.clean import canonical_columns, standardise
-from tillroll.sources.drops import QUARANTINE_COLUMNS, _typed, drop_records
+from tillroll.sources.drops import parse_drops
+from tillroll.sources.tables import stream_table
+from tillroll.streaming.merge import CleanedLineStore
 
 DROPS_SCHEMA = T.StructType(
     [
@@ -44,18 +38,8 @@ def landing_folder_stream(spark: SparkSession, landing_dir: str, max_files: int
 
 
 def listing_table_stream(spark: SparkSession, folder: str, name: str = "invoice_drops", max_files: int | None = None) -> DataFrame:
-    """Landed files listed by the tables ``name``*.parquet in ``folder``, each a file or a folder of files, as a stream."""
-    reader = spark.readStream.schema(DROPS_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{folder}/{name}*.parquet")
-
-
-def clean_stream(raw: DataFrame) -> DataFrame:
-    """Raw invoice lines (stream or batch) to cleaned lines, equal raw rows kept once."""
-    distinct = canonical_columns(raw.select(*S.RAW_COLUMNS)).dropDuplicates()
-    cleaned = standardise(distinct)
-    return cleaned.where(F.col("_valid") & ~F.col("_noise")).select(*S.CLEANED_COLUMNS)
+    """Landed files listed by the table ``name`` in ``folder`` as a stream."""
+    return stream_table(spark, folder, name, DROPS_SCHEMA, max_files)
 
 
 def start_drop_ingest(
@@ -65,15 +49,19 @@ def start_drop_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the cleaned-lines and quarantine queries over a stream of landed files."""
-    typed = _typed(drop_records(drops))
-    parsed = typed.where(F.col("reason").isNull())
-    lines = clean_stream(parsed)
-    quarantine = typed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    queries = []
-    for df, path, name in ((lines, lines_path, "lines"), (quarantine, quarantine_path, "quarantine")):
-        writer = df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
-        writer = writer.outputMode("append")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start(path))
-    return queries
+    """Start the cleaned-lines and quarantine queries over a stream of landed files.
+
+    The lines are a ``CleanedLineStore`` at ``lines_path``.
+    """
+    store = CleanedLineStore(drops.sparkSession, lines_path)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        store.merge(parse_drops(batch)[0])
+
+    root = checkpoint_dir.rstrip("/")
+    writers = [
+        drops.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{root}/lines"),
+        parse_drops(drops)[1].writeStream.format("parquet").option("path", quarantine_path).option("checkpointLocation", f"{root}/quarantine"),
+    ]
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return [writer.trigger(**trigger).start() for writer in writers]
