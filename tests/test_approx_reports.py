@@ -50,7 +50,10 @@ def test_approx_top_products_bounds(spark):
 def test_publish_manifest(spark):
     folder = scale_dir("sf0.001")
     manifest = jobs.publish_kpi_tables(spark, folder).toPandas().set_index("table_name")
-    assert list(manifest.index) == reports.PUBLISHED_TABLES
+    assert sorted(manifest.index) == [
+        "bi_extract", "cleaned_lines", "country_kpis", "customer_summary", "kpi_summary",
+        "monthly_kpis", "monthly_trends", "product_kpis", "rfm_segments",
+    ]
     assert manifest.found.all()
     assert manifest.loc["monthly_kpis", "row_count"] == manifest.loc["monthly_trends", "row_count"]
     assert manifest.loc["cleaned_lines", "row_count"] == jobs.clean_invoice_lines(spark, folder).count()

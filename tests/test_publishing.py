@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 from conftest import assert_same_rows, scale_dir
 from tillroll.plans import jobs
-from tillroll.plans.store import publish_table
+from tillroll.operators import kpi
+from tillroll.operators.clean import select_population
+from tillroll.plans.store import publish_table, read_published
+from tillroll.session import path_exists
 
 
 def test_a_name_stands_for_its_latest_version(spark):
@@ -21,6 +26,16 @@ def test_a_table_without_rows_keeps_its_columns(spark):
     assert spark.table("published_nothing").count() == 0
 
 
+def test_another_session_finds_the_current_version(spark):
+    paths = [publish_table(spark, spark.range(n), "published_again") for n in (4, 5, 6)]
+    assert read_published(spark.newSession(), "published_again").count() == 6
+    assert [path_exists(spark, p) for p in paths] == [False, True, True]
+    failing = spark.range(3).selectExpr("raise_error('made up for the test') AS id")
+    with pytest.raises(Exception, match="made up"):
+        publish_table(spark, failing, "published_again")
+    assert read_published(spark, "published_again").count() == 6
+
+
 def test_month_filter_reads_only_its_partitions(spark):
     folder = scale_dir("odd")
     stored = jobs.cleaned_lines_partitioned(spark, folder)
@@ -40,3 +55,5 @@ def test_daily_refresh_adds_the_landed_lines(spark):
     assert counts["cleaned_lines"].rows_before == jobs.clean_invoice_lines(spark, folder).count()
     assert counts["cleaned_lines"].rows_after == jobs.merge_cleaned_lines(spark, folder).count()
     assert spark.table("cleaned_lines").count() == counts["bi_extract"].rows_after
+    sales = select_population(read_published(spark, "cleaned_lines"), "sales")
+    assert_same_rows(read_published(spark, "monthly_kpis").toPandas(), kpi.monthly_kpis(sales).toPandas())

@@ -25,7 +25,9 @@ from tillroll.session import output_path
 from tillroll.sources.drops import parse_drops
 from tillroll.sources.files import table_manifest
 from tillroll.sources.tables import read_invoice_drops, read_invoice_lines
+from tillroll.streaming.kpis import MONTHLY_KPIS
 from tillroll.streaming.merge import CleanedLineStore
+from tillroll.streaming.months import MonthTable
 
 
 def as_long(df: DataFrame, section: str, item_cols: Sequence[str] = ()) -> DataFrame:
@@ -106,16 +108,16 @@ def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_tables(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def publish_tables(spark: SparkSession, lines: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
     """Publish the cleaned lines and the report tables under their fixed names; return their manifest.
 
     ``lines`` should already be stored (it is read by every table); the
     monthly table is written twice because the dashboard loads it under two
-    names.
+    names. It can be given where it is kept current month by month.
     """
-    sales = C.select_population(lines, "sales")
     known = C.select_population(lines, "known")
-    monthly = K.monthly_kpis(sales)
+    if monthly is None:
+        monthly = K.monthly_kpis(C.select_population(lines, "sales"))
     tables = {
         "cleaned_lines": lines,
         "kpi_summary": K.kpi_summary(lines),
@@ -137,16 +139,19 @@ def publish_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all tables, merge the landed files into the cleaned lines and publish again.
 
-    Unreadable records of the files go to a quarantine table. Returns the rows of each
-    table before and after.
+    The monthly KPIs are computed again only for the months that the files touch. Unreadable
+    records of the files go to a quarantine table. Returns the rows of each table before and after.
     """
-    store = CleanedLineStore(spark, output_path(spark, "stores", f"daily-{uuid.uuid4().hex[:8]}"))
+    root = output_path(spark, "stores", f"daily-{uuid.uuid4().hex[:8]}")
+    store = CleanedLineStore(spark, f"{root}/lines")
     store.create(read_invoice_lines(spark, data_dir))
-    before = publish_tables(spark, store.table())
+    months = MonthTable(spark, f"{root}/by_month", MONTHLY_KPIS.derive, MONTHLY_KPIS.schema)
+    months.refresh(store)
+    before = publish_tables(spark, store.table(), K.kpis_of_months(months.table()))
     parsed, quarantine = parse_drops(read_invoice_drops(spark, data_dir))
     store_table(spark, quarantine, "drop_quarantine")
-    store.merge(parsed)
-    after = publish_tables(spark, store.table())
+    months.refresh(store, store.merge_months(parsed)[1], batch_id=1)
+    after = publish_tables(spark, store.table(), K.kpis_of_months(months.table()))
     return before.select("table_name", F.col("row_count").alias("rows_before")).join(
         after.select("table_name", F.col("row_count").alias("rows_after")), "table_name"
     )

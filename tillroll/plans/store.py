@@ -3,25 +3,31 @@
 Downstream reports read the cleaned line table, not the raw export: the
 cleaning (with its one shuffle) runs once per input version and run, and
 every report starts from a Parquet scan with column pruning and pushed
-filters. Published tables have a fixed name for their latest version. Tables are written below this run's own folder, so storing never
-replaces a path the run did not create.
+filters. Tables are written below this run's own folder, so storing never
+replaces a path the run did not create. Published tables outlast the run, at a fixed place.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import threading
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.operators.clean import clean_lines
-from tillroll.session import output_path
+from tillroll.session import output_path, published_path, remove_path, replace_text
 from tillroll.sources.tables import input_signature, read_invoice_lines
 
 _lock = threading.Lock()
+#: Names the current version of a published table, and its columns.
+CURRENT = "current.txt"
+_published: dict[tuple[str, str], list[str]] = {}
 _derived: dict[tuple[str, str, str], str] = {}
 _building: dict[tuple, threading.Lock] = {}
 
@@ -49,19 +55,41 @@ def stored_path(spark: SparkSession, name: str, key: str) -> str:
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write a new version of a table, let its fixed name in the catalog stand for it, and return its path.
+    """Write a new version of a published table, make it the current one, and return its path.
 
-    The name is a view that switches once the version is complete. Readers see the earlier
-    version or this one, never a mixture, and a failed write leaves the earlier one in place.
+    All versions lie in ``tillroll-published/<name>`` below the shared folder. A small file there names
+    the current one and is replaced in one step, so readers in any session see the earlier version
+    or this one, never a mixture, and a failed write leaves the earlier one in place. The session's
+    catalog gets a view of the same name.
+
+    Of the versions that this run has published, the current one and the one before stay, for
+    readers that have just opened it. Versions of other runs are never removed.
     """
-    path = stored_path(spark, name, uuid.uuid4().hex[:12])
     # Without rows there would be no partition, and so no file to tell the columns.
-    df.write.partitionBy(*(() if df.isEmpty() else partition_by)).parquet(path)
+    if partition_by and df.isEmpty():
+        partition_by = ()
+    version = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    path = published_path(spark, name, version)
+    df.write.partitionBy(*partition_by).parquet(path)
+    replace_text(spark, published_path(spark, name, CURRENT), f"{version} {df.schema.json()}")
     columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+    with _lock:
+        mine = _published.setdefault((spark.sparkContext.applicationId, name), [])
+        mine.append(path)
+        old = [mine.pop(0) for _ in range(len(mine) - 2)]
+    for earlier in old:
+        remove_path(spark, earlier)
     return path
 
 
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a published table, whichever session published it."""
+    version, schema = spark.read.text(published_path(spark, name, CURRENT), wholetext=True).first()[0].split(" ", 1)
+    table = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(published_path(spark, name, version))
+    return table.select(*[f["name"] for f in json.loads(schema)["fields"]])
+
+
 def _build_lock(slot: tuple) -> threading.Lock:
     with _lock:
         return _building.setdefault(slot, threading.Lock())

@@ -51,6 +51,11 @@ def run_dir(spark: SparkSession) -> str:
     return _join(root, f"tillroll-run-{run_id}")
 
 
+def published_path(spark: SparkSession, *parts: str) -> str:
+    """Path below the folder of published tables, which is the same in every run with the same shared folder."""
+    return _join(spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark), "tillroll-published", *parts)
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of a stored table or state folder inside this run's folder."""
     return _join(run_dir(spark), *parts)
@@ -68,6 +73,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file in the place of another in one step, so that readers see the old one or the new one."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = hadoop.Path(path)
+    draft = hadoop.Path(f"{path}-{uuid.uuid4().hex[:12]}")
+    out = target.getFileSystem(conf).create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(draft.toUri(), conf).rename(draft, target, overwrite)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder; only for those that this run has made."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
