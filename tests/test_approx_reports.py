@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from conftest import scale_dir
+from tillroll.operators.approx import approx_distinct_monthly
 from tillroll.plans import jobs, reports
 
 
@@ -18,6 +19,16 @@ def test_approx_distinct_within_five_percent(spark):
     assert (abs(joined.est_orders - joined.orders) <= 0.05 * joined.orders).all()
 
 
+def test_small_months_are_counted_closely(spark):
+    sales = spark.range(3000 * 15).selectExpr(
+        "timestamp_ntz'2021-01-04 08:00' AS invoicedate", "int(id % 3000) AS year", "1 AS month",
+        "concat('c', id) AS customer_id", "concat('i', id div 6000, '-', id % 3000) AS invoice",
+    )
+    got = approx_distinct_monthly(sales)
+    assert got.where("abs(est_customers - 15) > 0.75 OR abs(est_orders - 8) > 0.4").count() == 0
+    assert got.count() == 3000
+
+
 def test_approx_quantiles_rank_error(spark):
     folder = scale_dir("sf0.01")
     got = jobs.approx_line_revenue_quantiles(spark, folder).toPandas()

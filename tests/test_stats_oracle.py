@@ -10,6 +10,7 @@ import pytest
 from conftest import assert_same_rows, oracle_for, scale_dir
 from tillroll.functions import distributions as D
 from tillroll.operators import distribution_sql as Q
+from tillroll.operators.stats import ols_diagnostics
 from tillroll.plans import jobs
 
 CASES = {
@@ -99,3 +100,26 @@ def test_ols_diagnostics_against_numpy(spark):
     sv = np.linalg.svd(X, compute_uv=False)
     assert got.cond_no == pytest.approx(sv.max() / sv.min(), rel=1e-6)
     assert 0 <= got.durbin_watson <= 4
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame(rows, "revenue double, quantity long, price double").repartition(5)
+
+
+def test_diagnostics_of_odd_samples(spark):
+    exact = ols_diagnostics(_lines(spark, [(3.0 + 2 * q + p, q, p) for q in range(9) for p in (0.5, 1.5, 4.0)])).first()
+    x = np.array([(1, q, p) for q in range(9) for p in (0.5, 1.5, 4.0)])
+    assert exact.cond_no == pytest.approx(np.linalg.cond(x)) and exact["skew"] is None and exact.durbin_watson is None
+    assert set(ols_diagnostics(_lines(spark, [(5.0, 1, 2.0)] * 4)).first()) == {None}
+    assert ols_diagnostics(_lines(spark, []).limit(0)).count() <= 1
+
+
+def test_durbin_watson_follows_the_rows_as_read(spark):
+    rng = np.random.default_rng(3)
+    rows = [(float(r), int(q), float(p)) for r, q, p in zip(1e5 + rng.normal(0, 9, 500).cumsum(), rng.integers(1, 50, 500), rng.random(500))]
+    df = spark.createDataFrame(rows, "revenue double, quantity long, price double").coalesce(3)
+    y, x = np.array([r[0] for r in rows]), np.array([(1, r[1], r[2]) for r in rows])
+    e = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    got = ols_diagnostics(df).first()
+    assert got.durbin_watson == pytest.approx(((e[1:] - e[:-1]) ** 2).sum() / (e**2).sum(), rel=1e-6)
+    assert got.kurtosis == pytest.approx((e**4).mean() / (e**2).mean() ** 2, rel=1e-6)

@@ -1,7 +1,7 @@
 """Cheap estimates for very large data: distinct counts, quantiles and top products.
 
 All three are single-pass aggregates with mergeable, bounded-size partial
-states (HyperLogLog++ registers, Greenwald-Khanna summaries, per-key sums
+states (HyperLogLog, KLL and Greenwald-Khanna sketches, per-key sums
 that Spark's hash aggregation spills to disk), so executor memory does not
 grow with the history.
 """
@@ -14,22 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import money
-from tillroll.operators.ordering import exact_quantiles
 
 QUANTILE_PROBS = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
 
-def approx_distinct_monthly(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct customers and orders per month of dated sales.
+def approx_distinct_monthly(sales: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct customers and orders per month of dated sales, from HyperLogLog sketches.
 
-    A relative standard deviation of 1% keeps every month within 5% of the
-    exact count with overwhelming probability; small months are counted
-    exactly by the sparse representation.
+    A sketch lists the hashes of up to some thousand values, so small months are counted nearly
+    exactly. With 2 ** 14 registers the standard error of large ones is 0.8%.
     """
     dated = sales.where(F.col("invoicedate").isNotNull())
     return dated.groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"),
-        F.approx_count_distinct("invoice", rsd).cast("double").alias("est_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_registers)).cast("double").alias("est_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("invoice", lg_registers)).cast("double").alias("est_orders"),
     )
 
 
@@ -47,19 +45,20 @@ def approx_quantiles(sales: DataFrame, probs: Sequence[float] = QUANTILE_PROBS,
     ).select(F.col("_z.p").alias("p"), F.col("_z.revenue").alias("revenue"))
 
 
-def quantiles_bounded_memory(sales: DataFrame, probs: Sequence[float] = QUANTILE_PROBS) -> DataFrame:
-    """Line-revenue quantiles as values of the data, for any data size.
+def sketched_quantiles(sales: DataFrame, probs: Sequence[float] = QUANTILE_PROBS, k: int = 16_384) -> DataFrame:
+    """Line-revenue quantiles in one pass, from mergeable KLL sketches of bounded size.
 
-    ``percentile_approx`` is one pass, but a global aggregate merges every
-    map task's summary in one task, which grows with the number of input
-    partitions. Here the values are reduced to (value, count) by a
-    map-side-combined aggregate and positions come from a distributed
-    running count, so no task holds more than its share; the answer is the
-    nearest-rank value, whose rank error is below one row.
+    Each task sketches its rows. The sketches are merged in two levels, first in groups as many
+    as a group has members, so no task merges more than about the square root of their number.
+    With this ``k`` the rank error is about 0.0002 of the rows. Each answer is a value of the data.
     """
-    values = sales.select(F.col("revenue").cast("double").alias("revenue"))
-    q = exact_quantiles(values, "revenue", list(probs), interpolation="nearest_rank")
-    return q.select(F.col("p"), F.col("q").alias("revenue"))
+    values = sales.select(F.col("revenue").cast("double").alias("revenue"), F.spark_partition_id().alias("part"))
+    parts = values.groupBy("part").agg(F.kll_sketch_agg_double("revenue", k).alias("sketch"))
+    groups = F.floor(F.sqrt(F.col("part"))).cast("int")
+    merged = parts.groupBy(groups.alias("group")).agg(F.kll_merge_agg_double("sketch", k).alias("sketch"))
+    total = merged.agg(F.kll_merge_agg_double("sketch", k).alias("sketch")).where(F.kll_sketch_get_n_double("sketch") > 0)
+    answers = [F.struct(F.lit(float(p)).alias("p"), F.kll_sketch_get_quantile_double("sketch", F.lit(float(p))).alias("revenue")) for p in probs]
+    return total.select(F.inline(F.array(*answers)))
 
 
 def top_products_bounded(sales: DataFrame, k: int = 20, floor_share: float = 0.005) -> DataFrame:

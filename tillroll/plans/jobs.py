@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx as A
-from tillroll.operators import baskets
+from tillroll.operators import baskets, churn
 from tillroll.operators import clean as C
 from tillroll.operators import kpi as K
 from tillroll.operators import concentration as P
@@ -298,6 +298,19 @@ def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.revenue_drivers(cleaned_lines(spark, data_dir), _segments(spark, data_dir))
 
 
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known customers before the last 90 days, whether they have bought since, and the risk predicted for them.
+
+    Also publishes ``churn_quality``, how well the scores rank customers the model has not seen, and
+    ``churn_risk``, the scores of all known customers as of the latest purchase.
+    """
+    known = _known(spark, data_dir)
+    scores = store_table(spark, churn.churn_scores(known), "churn_scores")
+    publish_table(spark, churn.ranking_quality(scores), "churn_quality")
+    publish_table(spark, churn.current_churn_risk(known, scores), "churn_risk")
+    return scores
+
+
 # Distributions and statistics
 
 
@@ -490,7 +503,7 @@ def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.quantiles_bounded_memory(_sales(spark, data_dir))
+    return A.sketched_quantiles(_sales(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
