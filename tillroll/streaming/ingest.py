@@ -31,7 +31,7 @@ DROPS_SCHEMA = T.StructType(
 
 def landing_folder_stream(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
     """Files landing in a folder tree, as a binaryFile stream."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+    reader = spark.readStream.format("binaryFile").schema(DROPS_SCHEMA).option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(landing_dir)
