@@ -1,10 +1,14 @@
 """SentencePiece encoding with seeded merge dropout, and decoding.
 
 Without dropout the result is the model's own segmentation. With dropout, each merge that
-comes up for a word is skipped with the given probability, so a word is cut in several
+comes up for a word is skipped with the given probability, so a word is cut in many
 ways across a corpus, which makes a model trained on it robust to spelling. Whether a
-merge is skipped follows from a keyed hash of the seed, the word, its variant and the
-merge, so a run can be repeated exactly on any number of machines.
+merge is skipped follows from a keyed hash of the seed, the text, the word's place in it and
+the merge's turn, so a run can be repeated exactly on any number of machines.
+
+Each occurrence of a word has draws of its own. Only what they have in common is remembered:
+the plain segmentation, which holds wherever none of its merges is skipped, and the
+segmentation for each set of skipped turns.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -21,21 +26,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import in_slices
+from tillroll.llm.words import in_slices, mix
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: A word has this many segmentations; the seed and the text decide which of them a text uses.
-VARIANTS = 4
-CACHED_WORDS = 150_000
+#: Each merge has one draw, the 65th the first one again. The chance is kept to this many bits.
+TURNS, CHANCE_BITS = 64, 10
+CACHED_WORDS = 400_000
 #: Texts are taken in groups of about this many characters.
 GROUP_CHARS = 600_000
 #: Longer words are segmented one by one, since in a round they would make a single merge.
 LONG_WORD = 100
 
-_SPREAD = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 _NONE = np.iinfo(np.int64).max
+#: The bits of the first 0, 1, 2, ... turns.
+_FIRST_TURNS = [(1 << min(n, TURNS)) - 1 for n in range(LONG_WORD + 1)]
 
 
 class MergeTable:
@@ -100,19 +106,25 @@ def pack(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
-def is_skipped(key, left, merged, limit: int):
-    """Whether the merge into piece ``merged`` starting at character ``left`` is skipped for a word's key."""
-    draw = key ^ (left * _SPREAD[0]) ^ (merged * _SPREAD[1])
-    draw = (draw ^ (draw >> np.uint64(31))) * _SPREAD[2]
-    return (draw >> np.uint64(32)) < np.uint64(limit)
+def skipped_turns(key: int, words: int, dropout: float) -> np.ndarray:
+    """For each word of a text, a bit for each turn that is set with the given chance."""
+    draws = np.zeros(words, np.uint64)
+    place = np.arange(words, dtype=np.uint64) * np.uint64(CHANCE_BITS) + np.uint64(key)
+    # Each binary digit of the chance, from the last, halves the chance so far and adds a half if it is set.
+    for digit in range(CHANCE_BITS):
+        coins = mix(place + np.uint64(digit))
+        draws = draws | coins if round(dropout * 2**CHANCE_BITS) >> digit & 1 else draws & coins
+    return draws
 
 
-def segment_word(table: MergeTable, word: str, key: int = 0, limit: int = 0) -> list[int]:
+def segment_word(table: MergeTable, word: str, skipped: int = 0) -> list[int]:
     """Piece ids of one word, its merges taken from an agenda: best score first, leftmost among equals.
 
     A candidate is stale when one of its halves has since been merged away. A skipped
-    candidate is gone, but its halves may still merge with their other neighbours.
+    candidate is gone, but its halves may still merge with their other neighbours. The bits of
+    ``skipped`` tell which candidates are, in the order in which they come up.
     """
+    turn = -1
     ids = table.first[np.frombuffer(word.encode("utf-32-le"), np.uint32)].tolist()
     after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
     agenda: list[tuple[int, int, int, int, int]] = []
@@ -129,7 +141,8 @@ def segment_word(table: MergeTable, word: str, key: int = 0, limit: int = 0) ->
         right = after[left]
         if ids[left] != was_left or right >= len(ids) or right < 0 or ids[right] != was_right:
             continue
-        if limit and is_skipped(*np.array([[key], [left], [merged]], np.uint64), limit)[0]:
+        turn += 1
+        if skipped >> turn % TURNS & 1:
             continue
         ids[left], ids[right] = merged, None
         after[left], after[right] = after[right], -1
@@ -142,10 +155,10 @@ def segment_word(table: MergeTable, word: str, key: int = 0, limit: int = 0) ->
     return table.with_bytes(word, [ids[i] for i in starts], starts)
 
 
-def segment_words(table: MergeTable, words: list[str], keys: np.ndarray, limit: int = 0) -> list[bytes]:
-    """``segment_word`` for many words, as packed 32-bit ids.
+def segment_words(table: MergeTable, words: list[str], skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """``segment_word`` for many words, as packed 32-bit ids, and the merges that each word has made.
 
-    All agendas advance together: in each round every word makes the best merge on its own.
+    All agendas advance together: in each round every word makes or skips its best merge.
     """
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ids = table.first[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
@@ -154,17 +167,11 @@ def segment_words(table: MergeTable, words: list[str], keys: np.ndarray, limit:
     done = []
 
     def candidates(at: np.ndarray) -> np.ndarray:
-        """Merge of the pieces at and after each index, -1 for none or a skipped one."""
+        """Merge of the pieces at and after each index, -1 for none."""
         right = np.minimum(at + 1, len(ids) - 1)
-        merged = np.where((at < right) & (word[at] == word[right]), table.merged(ids[at], ids[right]), -1)
-        if limit:
-            found = np.flatnonzero(merged >= 0)
-            left = at[found]
-            skipped = is_skipped(keys[word[left]], start[left].astype(np.uint64), merged[found].astype(np.uint64), limit)
-            merged[found[skipped]] = -1
-        return merged
-
-    merged = candidates(np.arange(len(ids)))
+        return np.where((at < right) & (word[at] == word[right]), table.merged(ids[at], ids[right]), -1)
+
+    merged, turn = candidates(np.arange(len(ids))), 0
     while len(ids):
         index = np.arange(len(ids))
         order = np.where(merged >= 0, (table.rank[merged] << 32) | index, _NONE)
@@ -173,6 +180,9 @@ def segment_words(table: MergeTable, words: list[str], keys: np.ndarray, limit:
         ended = np.repeat(best == _NONE, np.diff(first, append=len(ids)))
         done.append((word[ended], start[ended], ids[ended]))
         at = best[best != _NONE] & 0xFFFFFFFF
+        skip = (skipped[word[at]] >> np.uint64(turn % TURNS)) & np.uint64(1) == 1
+        merged[at[skip]] = -1
+        at, turn = at[~skip], turn + 1
         ids[at] = merged[at]
         keep = ~ended
         keep[at + 1] = False
@@ -183,14 +193,15 @@ def segment_words(table: MergeTable, words: list[str], keys: np.ndarray, limit:
         merged[changed] = candidates(changed)
     word, start, ids = (np.concatenate(x) for x in zip(*done)) if done else (np.zeros(0, np.int64),) * 3
     order = np.argsort(word, kind="stable")
-    ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+    pieces = np.bincount(word, minlength=len(words))
+    ends = np.cumsum(pieces).tolist()
     ids = ids[order].astype(np.int32)
     packed = ids.tobytes()
     found = [packed[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
     for i in np.unique(word[order][ids < 0]).tolist():
         a, b = ends[i - 1] if i else 0, ends[i]
         found[i] = pack(table.with_bytes(words[i], ids[a:b].tolist(), start[order[a:b]].tolist()))
-    return found
+    return found, lengths - pieces
 
 
 class TextEncoder:
@@ -198,9 +209,12 @@ class TextEncoder:
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         self.table = MergeTable(model)
-        self.limit = int(dropout * 2**32)
+        self.dropout = dropout
         self.seed = seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS if self.limit else 1)]
+        self.plain: dict[str, bytes] = {}
+        #: Word -> a bit for each merge of its plain segmentation.
+        self.turns: dict[str, int] = {}
+        self.varied: dict[tuple[str, int], bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text, taking the texts in groups of bounded size."""
@@ -217,30 +231,49 @@ class TextEncoder:
 
     def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.table.words.findall(" " + t) if t else [] for t in texts]
-        if sum(map(len, self.known)) > CACHED_WORDS:
-            self.known = [{} for _ in self.known]
-        variants = [xxhash.xxh3_64_intdigest(t.encode(), self.seed) % len(self.known) for t in texts]
-        for variant in set(variants):
-            self._learn(variant, set().union(*(w for w, v in zip(words, variants) if v == variant)))
-        return [
-            np.frombuffer(b"".join(map(self.known[v].__getitem__, w)), np.int32) for w, v in zip(words, variants)
-        ]
-
-    def _learn(self, variant: int, words: set[str]) -> None:
-        known = self.known[variant]
-        new = [w for w in words if w not in known]
+        if len(self.plain) > CACHED_WORDS:
+            self.plain.clear()
+            self.turns.clear()
+        if len(self.varied) > CACHED_WORDS:
+            self.varied.clear()
+        every = list(chain.from_iterable(words))
+        self._learn(set(every))
+        pieces = list(map(self.plain.__getitem__, every))
+        if self.dropout and every:
+            digest = xxhash.xxh3_64_intdigest
+            skipped = np.concatenate([skipped_turns(digest(t.encode(), self.seed), len(w), self.dropout) for t, w in zip(texts, words)])
+            turns = np.fromiter(map(self.turns.__getitem__, every), np.uint64, len(every))
+            # The plain segmentation holds unless one of its merges is skipped.
+            changed = np.flatnonzero(skipped & turns)
+            # After a skip other merges can come up, so twice as many turns count as the plain merges take.
+            turns = turns[changed]
+            wide = np.where(turns >> np.uint64(TURNS // 2), ~np.uint64(0), turns * turns + np.uint64(2) * turns)
+            places = changed.tolist()
+            keys = list(zip(map(every.__getitem__, places), (skipped[changed] & wide).tolist()))
+            self._vary(set(keys))
+            for at, ids in zip(places, map(self.varied.__getitem__, keys)):
+                pieces[at] = ids
+        own = iter(pieces)
+        return [np.frombuffer(b"".join(islice(own, len(w))), np.int32) for w in words]
+
+    def _learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.plain]
         short = [w for w in new if len(w) <= LONG_WORD]
-        known.update(zip(short, segment_words(self.table, short, self._keys(variant, short), self.limit)))
-        long = [w for w in new if len(w) > LONG_WORD]
-        for w, key in zip(long, self._keys(variant, long)):
-            known[w] = pack(segment_word(self.table, w, int(key), self.limit))
-
-    def _keys(self, variant: int, words: list[str]) -> np.ndarray:
-        """What decides the skipped merges of each word."""
-        if not self.limit:
-            return np.zeros(len(words), np.uint64)
-        digest, seed = xxhash.xxh3_64_intdigest, self.seed * VARIANTS + variant
-        return np.fromiter((digest(w.encode(), seed) for w in words), np.uint64, len(words))
+        ids, merges = segment_words(self.table, short, np.zeros(len(short), np.uint64))
+        self.plain.update(zip(short, ids))
+        self.turns.update(zip(short, (_FIRST_TURNS[n] for n in merges.tolist())))
+        for w in new:
+            if len(w) > LONG_WORD:
+                self.plain[w], self.turns[w] = pack(segment_word(self.table, w)), _FIRST_TURNS[-1]
+
+    def _vary(self, keys: set[tuple[str, int]]) -> None:
+        new = [key for key in keys if key not in self.varied]
+        short = [key for key in new if len(key[0]) <= LONG_WORD]
+        skipped = np.array([turns for _, turns in short], np.uint64)
+        self.varied.update(zip(short, segment_words(self.table, [w for w, _ in short], skipped)[0]))
+        for key in new:
+            if len(key[0]) > LONG_WORD:
+                self.varied[key] = pack(segment_word(self.table, *key))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the pieces, without the space that encoding puts in front."""
