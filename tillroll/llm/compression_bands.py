@@ -1,15 +1,16 @@
 """Quality rules by compression: repetitive text shrinks too well, noise too little.
 
-The zstandard ratio (bytes before / bytes after) of ordinary prose rises slowly with
-its length, because a longer text gives the compressor more to refer back to. So each
-length has its own band of accepted ratios, interpolated between the anchors of
-``BANDS`` on a log scale. Long texts are also judged in fixed chunks: a text whose
-average looks fine but which is repetitive or incompressible over a large part fails.
+The zstandard ratio (bytes before / bytes after) of ordinary prose rises with its length,
+because a longer text gives the compressor more to refer back to, and differs between
+languages. So each language and length has its own band of accepted ratios, set from all
+texts of the table at hand: around the median, as wide as the ratios of the lower half
+spread. Long texts are also judged in fixed chunks: a text whose average looks fine but
+which is repetitive or incompressible over a large part fails.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text_statistics import count_text
 from tillroll.llm.words import in_slices
+from tillroll.plans.store import store_table
 
-#: (bytes, lowest ratio, highest ratio) accepted at that length, at zstandard level 3.
+#: (bytes, lowest ratio, highest ratio) accepted at that length, at zstandard level 3, where a table is too small to tell.
 BANDS = (
     (256, 1.15, 1.98),
     (512, 1.25, 1.99),
@@ -32,9 +34,15 @@ BANDS = (
     (32768, 2.08, 2.56),
     (65536, 2.12, 2.62),
 )
+#: Texts of a language and length, half a power of two wide, that are enough for a band of their own.
+MIN_TEXTS = 30
+#: They must also be one in so many of the table, which bounds the number of bands.
+BAND_SHARE = 20_000
+#: How far the band reaches below and above the median, in distances between the median and the lowest tenth.
+BELOW, ABOVE = 6.0, 3.0
+MIN_SPREAD = 0.03
 CHUNK_BYTES = 4096
-CHUNK_BAND = (1.60, 2.36)
-#: A text fails when more than this share of its whole chunks lies outside CHUNK_BAND.
+#: A text fails when more than this share of its whole chunks lies outside the band of that length.
 BAD_CHUNK_SHARE = 0.25
 LEVEL = 3
 MIN_WORDS = 50
@@ -46,26 +54,66 @@ RESULT = (
 )
 
 
+#: Language -> its bands; those under None hold for all others.
+Bands = dict[str | None, Sequence[tuple[float, float, float]]]
+
+
 def accepted_ratios(n_bytes: int, bands=BANDS) -> tuple[float, float]:
-    """Lowest and highest accepted ratio of a text of this many bytes."""
+    """Lowest and highest accepted ratio of a text of this many bytes.
+
+    Beyond the longest texts of the bands, the highest ratio goes on rising as it did up to there.
+    """
     sizes, lows, highs = zip(*bands)
-    at = np.log2(max(n_bytes, 1))
-    return float(np.interp(at, np.log2(sizes), lows)), float(np.interp(at, np.log2(sizes), highs))
+    at, known = np.log2(max(n_bytes, 1)), np.log2(sizes)
+    high = float(np.interp(at, known, highs))
+    if at > known[-1] and len(known) > 1:
+        high += max(0.0, (highs[-1] - highs[-2]) / (known[-1] - known[-2])) * (at - known[-1])
+    return float(np.interp(at, known, lows)), high
+
+
+def table_bands(text: Column, language: Column, docs: DataFrame) -> Bands:
+    """The bands of each language and length, from the ratios of all texts. Equal texts count once."""
+
+    @F.pandas_udf("n_bytes long, packed long")
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        compressor = zstandard.ZstdCompressor(level=LEVEL)
+        for texts in in_slices(batches):
+            data = [t.encode() if t else b"" for t in texts]
+            yield pd.DataFrame({"n_bytes": map(len, data), "packed": [len(compressor.compress(d)) for d in data]})
+
+    sizes = docs.select(language.cast("string").alias("language"), measure.asNondeterministic()(text).alias("size"))
+    sizes = sizes.select("language", "size.*").where("n_bytes > 0").distinct()
+    length = F.round(2 * F.log2("n_bytes")).cast("int").alias("length")
+    ratios = sizes.select("language", length, (F.col("n_bytes") / F.col("packed")).alias("ratio"))
+    grouped = ratios.cube("language", "length").agg(
+        F.grouping_id().alias("over"), F.count("*").alias("n"), F.percentile_approx("ratio", F.array(F.lit(0.1), F.lit(0.5)), 1000).alias("q")
+    )
+    grouped = store_table(docs.sparkSession, grouped.where(F.col("over").isin(0, 2, 3)), "compression_ratios")
+    total = grouped.where("over = 3").agg(F.max("n")).first()[0] or 0
+    enough = F.col("n") >= max(MIN_TEXTS, total / BAND_SHARE)
+    bands: Bands = {}
+    for row in grouped.where((F.col("over") != 3) & enough).orderBy("length").collect():
+        if row.over == 0 and row.language is None:
+            continue
+        low, middle = row.q
+        spread = max(middle - low, MIN_SPREAD)
+        bands.setdefault(row.language, []).append((2 ** (row.length / 2), middle - BELOW * spread, middle + ABOVE * spread))
+    return {None: BANDS} | {name: own for name, own in bands.items() if len(own) > 1}
 
 
 def compression_verdict(data: bytes, compressor, bands=BANDS) -> tuple[bool, float, float]:
     """(kept, ratio of the whole, share of chunks outside their band) of one non-empty text."""
     ratio = len(data) / len(compressor.compress(data))
     chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    low, high = CHUNK_BAND
+    low, high = accepted_ratios(CHUNK_BYTES, bands)
     bad = sum(not low <= CHUNK_BYTES / len(compressor.compress(c)) <= high for c in chunks)
     share = bad / len(chunks) if chunks else 0.0
     low, high = accepted_ratios(len(data), bands)
     return low <= ratio <= high and share <= BAD_CHUNK_SHARE, ratio, share
 
 
-def quality_rules(text: Column, bands=BANDS) -> Column:
-    """Struct of counts and the keep decision for a text column.
+def quality_rules(text: Column, language: Column, bands: Bands) -> Column:
+    """Struct of counts and the keep decision for a text column, whose language chooses the bands.
 
     ``base_failed`` marks texts under 50 words or with over half of their words in
     repeated three-word windows; ``kept`` is false for those, and otherwise tells
@@ -75,32 +123,45 @@ def quality_rules(text: Column, bands=BANDS) -> Column:
     """
 
     @F.pandas_udf(RESULT)
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
-        for texts in in_slices(batches):
+        for some in in_slices(pd.DataFrame({"text": t, "language": name}) for t, name in batches):
             rows = []
-            for t in texts:
+            for t, name in zip(some["text"], some["language"]):
                 data = t.encode() if t else b""
                 counts = count_text(t, data.split())
                 failed = (
                     counts.n_words < MIN_WORDS
                     or 100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words
                 )
-                kept, ratio, share = compression_verdict(data, compressor, bands) if data else (False, 0.0, 0.0)
+                kept, ratio, share = compression_verdict(data, compressor, bands.get(name, bands[None])) if data else (False, 0.0, 0.0)
                 rows.append((*counts, failed, kept and not failed, ratio, share))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT.split(",")])
 
-    return judge.asNondeterministic()(text)
+    return judge.asNondeterministic()(text, language.cast("string"))
+
 
+def _rules(docs: DataFrame, text_col: str, language_col: str) -> Column:
+    text = F.col(text_col)
+    language = F.col(language_col) if language_col in docs.columns else F.lit(None)
+    return quality_rules(text, language, table_bands(text, language, docs))
 
-def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: the id and the columns of ``quality_rules``."""
-    judged = docs.select(F.col(id_col), quality_rules(F.col(text_col)).alias("_rules"))
+
+def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> DataFrame:
+    """One row per input row: the id and the columns of ``quality_rules``, with the bands of this table."""
+    judged = docs.select(F.col(id_col), _rules(docs, text_col, language_col).alias("_rules"))
     return judged.select(id_col, "_rules.*")
 
 
-def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, text_col: str = "text", language_col: str = "lang") -> DataFrame:
     """The rows whose text passes, with all their columns as they are."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    judged = docs.select(F.struct(*columns).alias("_row"), quality_rules(F.col(text_col))["kept"].alias("_kept"))
+    judged = docs.select(F.struct(*columns).alias("_row"), _rules(docs, text_col, language_col)["kept"].alias("_kept"))
     return judged.where("_kept").select("_row.*")
+
+
+def rejected_by_length(judged: DataFrame, good: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The share of good texts that is rejected, by length as a power of two of words."""
+    known = judged.join(good.select(id_col).distinct(), id_col).where("n_words > 0")
+    length = F.floor(F.log2("n_words")).cast("int").alias("length")
+    return known.groupBy(length).agg(F.count("*").alias("texts"), F.avg((~F.col("kept")).cast("double")).alias("rejected"))
