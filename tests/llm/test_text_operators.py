@@ -129,3 +129,31 @@ def test_quality_scores_on_held_out_rows(spark):
     scored = quality_classifier.score_documents(docs, labels).join(labels, "doc_id").where("held_out")
     rows = scored.collect()
     assert sum(r.predicted == r.quality for r in rows) / len(rows) > 0.95
+
+
+def test_bands_follow_the_table_and_accept_long_prose(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("lang = 'en' AND n_chars > 300")
+    prose = "\n".join(r.text for r in good.orderBy("doc_id").collect())
+    made = [(10**6, prose[:250_000], "en"), (10**6 + 1, prose[:5000] * 40, "en"), (10**6 + 2, os.urandom(100_000).hex(), "en")]
+    table = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    judged = compression_bands.judge_documents(table)
+    assert {r.doc_id: r.kept for r in judged.where("doc_id >= 1000000").collect()} == {10**6: True, 10**6 + 1: False, 10**6 + 2: False}
+    rejected = compression_bands.rejected_by_length(judged, labels.where("quality = 1")).where("length >= 6").collect()
+    assert sum(r.texts * r.rejected for r in rejected) <= 0.01 * sum(r.texts for r in rejected)
+
+
+def test_each_occurrence_of_a_word_is_cut_by_its_own_draws():
+    with open(merge_dropout.model_path(), "rb") as file:
+        encoder = merge_dropout.TextEncoder(file.read(), 0.2, 1)
+    words = [" " + w for w in _words(300).split(" ")] + [" of", " " + "long" * 40, " 🙂é"]
+    skipped = merge_dropout.skipped_turns(9, len(words), 0.2)
+    together, _ = merge_dropout.segment_words(encoder.table, words, skipped)
+    alone = [merge_dropout.pack(merge_dropout.segment_word(encoder.table, w, int(s))) for w, s in zip(words, skipped)]
+    assert together == alone
+    bits = np.unpackbits(merge_dropout.skipped_turns(3, 20_000, 0.2).view(np.uint8))
+    assert abs(bits.mean() - 0.2) < 0.002
+    # " of" takes two merges at most, and one text already shows all its forms.
+    ids = encoder.encode(["of " * 500])[0].tolist()
+    assert len({tuple(ids[i : i + 2]) for i in range(len(ids) - 1)}) > 3

@@ -25,8 +25,8 @@ RULES = (
     ("net", "/es/", BLOCK),
     ("net", "/fr/", BLOCK),
 )
-#: Path positions whose branches may merge, counted from the host.
-MERGE_LEVELS = (3, 2, 1)
+#: Branches may merge at every position of a path. What lies deeper than this counts as one segment.
+DEEPEST = 12
 #: Branches are similar when their rates differ by at most this many standard errors.
 SIMILAR = 1.96
 #: Weight of the prior in labelled pages.
@@ -65,7 +65,8 @@ def path_template(path: Column) -> Column:
 
 def _wildcard_at(template: Column, level: int) -> Column:
     """The template with its segment at ``level`` replaced; unchanged when it is shorter."""
-    return F.regexp_replace(template, f"^((?:/[^/]*){{{level - 1}}})/[^/]+", "$1/*")
+    segment = "/[^/]+" if level < DEEPEST else "/.+"
+    return F.regexp_replace(template, f"^((?:/[^/]*){{{level - 1}}}){segment}", "$1/*")
 
 
 def _merge_branches(templates: DataFrame, level: int) -> DataFrame:
@@ -93,10 +94,11 @@ def template_purity(labelled: DataFrame) -> DataFrame:
     template = path_template(F.col("path")).alias("template")
     found = F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good")
     templates = labelled.groupBy("host", template).agg(*found).withColumn("merged", F.col("template"))
-    for level in MERGE_LEVELS:
-        # Each level reads the templates several times, so they are stored first.
-        templates = _merge_branches(store_table(labelled.sparkSession, templates, f"templates-{level}"), level)
+    # Each level reads the templates several times, so they are stored first.
     templates = store_table(labelled.sparkSession, templates, "templates")
+    depth = templates.agg(F.max(F.size(F.split("template", "/")) - 1)).first()[0] or 0
+    for level in range(min(depth, DEEPEST), 0, -1):
+        templates = store_table(labelled.sparkSession, _merge_branches(templates, level), f"templates-{level}")
 
     def smoothed(good: str, n: str, prior: Column) -> Column:
         return (F.col(good) + SMOOTHING * prior) / (F.col(n) + SMOOTHING)
