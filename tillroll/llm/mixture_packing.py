@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillroll.llm.words import SLICE_ROWS
 from tillroll.operators.ordering import with_running_total
@@ -39,17 +41,40 @@ WINDOW_SEQUENCES = 16
 MAX_QUEUES = 64
 CACHED_WORDS = 400_000
 
-_PLAIN_WORD = re.compile(rb"[!-~]+")
-#: How the vocabulary splits lower-case ASCII words before it merges characters.
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words of ASCII and accented Latin letters, nearly all in Western texts, need no normal form but lower case.
+_PLAIN_WORD = re.compile("[!-~À-ÿ]+")
+#: How the vocabulary splits them before it merges characters.
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
 
 
 def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _ByteSigns(dict):
+    """Code point -> the signs that stand for its bytes in the vocabulary."""
+
+    def __missing__(self, code: int) -> str:
+        signs = self[code] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+        return signs
+
+
+class _PartIds(dict):
+    """Part of a word -> its token ids as bytes, two a token. It starts afresh when full, which bounds its memory."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.model, self.signs = tokenizer.model, _ByteSigns()
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        signs = part if part.isascii() else part.translate(self.signs)
+        ids = self[part] = array("H", [token.id for token in self.model.tokenize(signs)]).tobytes()
+        return ids
+
+
 class WordIds(dict):
-    """Word -> its token ids as bytes, two a token. It starts afresh when full, which bounds its memory.
+    """Word -> its token ids as bytes, likewise.
 
     This vocabulary drops white space, so the ids of a text are those of its words.
     """
@@ -58,23 +83,18 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary must have ids below 65,536")
-        self.parts: dict[str, list[int]] = {}
+        self.parts = _PartIds(self.tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-            self.parts.clear()
-        if _PLAIN_WORD.fullmatch(word) and b"<|" not in word:
-            ids = [i for part in _PARTS.findall(word.decode().lower()) for i in self._merged(part)]
+        text = word.decode()
+        if _PLAIN_WORD.fullmatch(text) and "<|" not in text:
+            ids = b"".join(map(self.parts.__getitem__, _PARTS.findall(text.lower())))
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, "<u2").tobytes()
-        return value
-
-    def _merged(self, part: str) -> list[int]:
-        if part not in self.parts:
-            self.parts[part] = [token.id for token in self.tokenizer.model.tokenize(part)]
-        return self.parts[part]
+            ids = array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
@@ -88,7 +108,7 @@ def word_ids(path: str) -> WordIds:
 def tokenise(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Each document's ids with the end id, and its place among those of its source in the same part of the table."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
-    end = np.array([END_ID], "<u2").tobytes()
+    end = np.array([END_ID], np.uint16).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, given = word_ids(path), TaskContext.get().partitionId(), Counter()
@@ -193,7 +213,7 @@ def pack(
                 some = batch.slice(start, SLICE_ROWS)
                 rows, owner, ids = [], [], []
                 for i, (queue, at, own) in enumerate(zip(*(some.column(c).to_pylist() for c in ("queue", "first", "ids")))):
-                    wide = np.frombuffer(own, "<u2").astype("<u4")
+                    wide = np.frombuffer(own, np.uint16).astype("<u4")
                     for piece in cut(queues, window, size, queue, at, len(wide), ends):
                         rows.append((*piece, len(wide)))
                         owner.append(i)
