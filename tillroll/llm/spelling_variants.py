@@ -33,7 +33,8 @@ MIN_LETTERS = 5
 MIN_COUNT = 3
 #: A word's form is at least so many times as frequent.
 FORM_RATIO = 2
-COUNTED_WORDS = 200_000
+#: A task passes its counts on when it holds so many words.
+COUNTED_WORDS = 50_000
 #: Nodes up to this depth are numbered by their letters. Words that share more letters are in the same partition.
 SHALLOW = 2
 
