@@ -12,7 +12,7 @@ from tillroll.sources.files import read_table_csv, write_table
 
 # Made up for the test: text that CSV readers often change.
 ODD_TEXTS = [
-    None, "", " ", " padded\t", "a,b", 'say ""hi""', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\nend\n",
+    None, "", " ", " padded\t", "a,b", 'say ""hi""', '"', '""', "back\\slash\\", "<null>", "\\N", "\\\\N", "\\", '\\"', "two\nlines", "cr\rlf\r\nend\n",
     "\ttab", "Nan", "None", "Null", "NA", "00123", "Crème 🙂", "#note", "x" * 100_000,
 ]
 
