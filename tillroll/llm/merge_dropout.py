@@ -32,7 +32,7 @@ SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: Each merge has one draw, the 65th the first one again. The chance is kept to this many bits.
-TURNS, CHANCE_BITS = 64, 10
+TURNS, CHANCE_BITS = 64, 8
 CACHED_WORDS = 400_000
 #: Texts are taken in groups of about this many characters.
 GROUP_CHARS = 600_000
