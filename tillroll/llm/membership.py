@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 FILTER_BITS = 1 << 23
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A column name that the rows don't have yet."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def split_by_members(rows: DataFrame, key: str, members: DataFrame, member_key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be among the members' keys, and the rows whose key surely is not.
 
@@ -20,13 +28,14 @@ def split_by_members(rows: DataFrame, key: str, members: DataFrame, member_key:
     def place(column: str) -> Column:
         return F.pmod(F.xxhash64(F.col(column)), F.lit(FILTER_BITS)) + 1
 
-    bits = members.select(place(member_key).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part"))
-    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    part, set_bits = free_name(rows, "_part"), free_name(rows, "_bits")
+    bits = members.select(place(member_key).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias(part))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias(set_bits))
     at = F.bitmap_bit_position(place(key))
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    byte = F.conv(F.hex(F.substring(set_bits, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_set = byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (at % 8).cast("int"))) > 0
     is_set = F.coalesce(is_set & F.col(key).isNotNull(), F.lit(False))
-    placed = rows.withColumn("_part", F.bitmap_bucket_number(place(key))).join(F.broadcast(bits), "_part", "left")
+    placed = rows.withColumn(part, F.bitmap_bucket_number(place(key))).join(F.broadcast(bits), part, "left")
     columns = [F.col(f"`{c}`") for c in rows.columns]
     return placed.where(is_set).select(*columns), placed.where(~is_set).select(*columns)
 

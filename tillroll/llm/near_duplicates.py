@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.membership import likely_members, split_by_members
+from tillroll.llm.membership import free_name, likely_members, split_by_members
 from tillroll.llm.words import in_slices, lower_words, shingle_hashes, word_hashes
 from tillroll.plans.store import store_table
 
@@ -374,7 +374,8 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns as they are."""
     found = near_duplicates(docs, id_col, text_col, size)
-    dropped = found.where("not kept").select(F.col(id_col).alias("_dropped")).distinct()
+    copy = free_name(docs, "_dropped")
+    dropped = found.where("not kept").select(F.col(id_col).alias(copy)).distinct()
     dropped = store_table(docs.sparkSession, dropped, "dropped-copies")
-    likely, others = split_by_members(docs, id_col, dropped, "_dropped")
-    return others.union(likely.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti"))
+    likely, others = split_by_members(docs, id_col, dropped, copy)
+    return others.union(likely.join(dropped, F.col(id_col) == F.col(copy), "left_anti"))
