@@ -163,25 +163,3 @@ def exact_quantiles(
 def quantile_scalar(quantiles: DataFrame, p: float) -> Column:
     """The q of an ungrouped exact_quantiles() result for one p, as a scalar subquery."""
     return quantiles.where(F.col("p") == F.lit(float(p))).select("q").scalar()
-
-
-def with_previous(
-    df: DataFrame,
-    order_cols: Sequence[str | Column],
-    value: str,
-    name: str = "previous",
-) -> DataFrame:
-    """Add ``name`` = lag(value) in the global order, null on the first row.
-
-    Inside a partition the previous row comes from a window over that
-    partition; the first row of each partition takes the last value of the
-    nearest earlier non-empty partition, from a table of one row per partition.
-    """
-    tagged = _tagged(df, (), order_cols)
-    within = Window.partitionBy("_part").orderBy("_pos")
-    local = tagged.withColumn("_local_prev", F.lag(value).over(within))
-    blocks = tagged.groupBy("_part").agg(F.max_by(value, "_pos").alias("_last"), F.min("_pos").alias("_start"))
-    blocks = blocks.withColumn("_carry", F.lag("_last").over(Window.orderBy("_part"))).drop("_last")
-    joined = _block_join(local, blocks, [])
-    prev = F.when(F.col("_pos") == F.col("_start"), F.col("_carry")).otherwise(F.col("_local_prev"))
-    return joined.withColumn(name, prev).drop("_seq", "_part", "_pos", "_local_prev", "_start", "_carry")
