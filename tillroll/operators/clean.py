@@ -18,6 +18,8 @@ from tillroll.functions.numeric import money, pct, rnd
 from tillroll.functions.text import first_word, snake_case, strip_ws, title_case
 
 POPULATIONS = ("sales", "known", "cancelled")
+#: Copies of a rejected row that one task writes out at a time.
+COPIES_PER_PART = 10_000
 
 
 def canonical_columns(df: DataFrame) -> DataFrame:
@@ -145,15 +147,16 @@ def standardise(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw invoice lines to the 18-column cleaned line table.
 
     One row per kept distinct raw row; rows that become equal after cleaning
-    all stay. The cleaned table has no unique key.
+    all stay. The cleaned table has no unique key. Columns named in ``carry`` come
+    first in the result, and only rows that agree in them too are copies.
     """
     distinct = dedupe_rows(canonical_columns(raw))
-    cleaned = standardise(distinct)
-    return cleaned.where(F.col("_valid") & ~F.col("_noise")).select(*S.CLEANED_COLUMNS)
+    cleaned = standardise(distinct, carry)
+    return cleaned.where(F.col("_valid") & ~F.col("_noise")).select(*carry, *S.CLEANED_COLUMNS)
 
 
 def select_population(lines: DataFrame, which: str) -> DataFrame:
@@ -177,28 +180,33 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     """Every raw row occurrence the cleaning drops, with the first reason that applies.
 
     'duplicate' marks each copy beyond the first of rows equal in all eight
-    values. To stay safe when one group of copies holds a large share of the
-    data, copies are not exploded from a count: every row gets a stable id,
-    the smallest id per group is found with a map-side-combined aggregate,
-    and the other rows of the group are found with an anti join on the
-    (unique, evenly spread) id.
+    values. One grouping counts the copies. A large count is first split into
+    parts of COPIES_PER_PART, which are dealt to all tasks before each is
+    written out as rows, so that a row repeated very often burdens no single task.
     """
-    named = canonical_columns(raw)
-    keyed = named.withColumn("_row_id", F.monotonically_increasing_id())
-    firsts = keyed.groupBy(*S.BASE_COLUMNS).agg(F.min("_row_id").alias("_row_id"))
-    copies = keyed.join(firsts.select("_row_id"), "_row_id", "left_anti").select(
-        *S.BASE_COLUMNS, F.lit("duplicate").alias("reason")
-    )
-
-    distinct = dedupe_rows(named)
     raw_copy = [F.col(c).alias(f"_raw_{c}") for c in S.BASE_COLUMNS]
-    both = standardise(distinct.select(*S.BASE_COLUMNS, *raw_copy), carry=tuple(f"_raw_{c}" for c in S.BASE_COLUMNS))
-    both = both.select(*[F.col(f"_raw_{c}").alias(c) for c in S.BASE_COLUMNS], "_valid", "_noise")
-    dropped = both.where(~F.col("_valid") | F.col("_noise")).select(
-        *S.BASE_COLUMNS,
-        F.when(~F.col("_valid"), F.lit("invalid")).otherwise(F.lit("noise")).alias("reason"),
+    groups = canonical_columns(raw).groupBy(*S.BASE_COLUMNS).agg((F.count("*") - 1).alias("_copies"))
+    carry = (*(f"_raw_{c}" for c in S.BASE_COLUMNS), "_copies")
+    judged = standardise(groups.select(*S.BASE_COLUMNS, *raw_copy, "_copies"), carry=carry)
+    reason = F.when(~F.col("_valid"), F.lit("invalid")).when(F.col("_noise"), F.lit("noise"))
+    judged = judged.select(*[F.col(f"_raw_{c}").alias(c) for c in S.BASE_COLUMNS], reason.alias("reason"), "_copies")
+
+    first = F.struct(F.col("reason"), F.lit(0).cast("bigint").alias("part"), F.lit(1).cast("bigint").alias("rows"))
+    parts = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / COPIES_PER_PART)),
+        lambda part: F.struct(
+            F.lit("duplicate").alias("reason"),
+            part.alias("part"),
+            F.least(F.col("_copies") - part * COPIES_PER_PART, F.lit(COPIES_PER_PART)).alias("rows"),
+        ),
+    )
+    none = F.array().cast("array<struct<reason:string,part:bigint,rows:bigint>>")
+    entries = F.concat(
+        F.when(F.col("reason").isNotNull(), F.array(first)).otherwise(none), F.when(F.col("_copies") > 0, parts).otherwise(none)
     )
-    return copies.unionByName(dropped)
+    dropped = judged.where("reason is not null or _copies > 0").select(*S.BASE_COLUMNS, F.explode(entries).alias("_entry"))
+    dealt = dropped.repartition(*S.BASE_COLUMNS, "_entry")
+    return dealt.select(*S.BASE_COLUMNS, "_entry.reason", F.explode(F.sequence(F.lit(1).cast("bigint"), "_entry.rows"))).drop("col")
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
