@@ -20,6 +20,8 @@ CASES = {
     "country_monthly_growth_ranking": J.COUNTRY_MONTHLY_GROWTH_RANKING_SQL,
     "product_return_lines": J.PRODUCT_RETURN_LINES_SQL,
     "revenue_drivers": J.REVENUE_DRIVERS_SQL,
+    "revenue_change_drivers": J.REVENUE_CHANGE_DRIVERS_SQL,
+    "win_back_list": J.WIN_BACK_LIST_SQL,
 }
 
 

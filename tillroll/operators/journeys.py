@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillroll import schema as S
 from tillroll.functions.dates import period_label
 from tillroll.functions.numeric import money, pct, rnd
+from tillroll.operators.baskets import goods
 from tillroll.operators.dashboard import attach_segments
 from tillroll.operators.kpi import monthly_kpis_by_country
+from tillroll.operators.ordering import with_row_number
 from tillroll.session import cut_lineage
 
 
@@ -102,3 +104,64 @@ def revenue_drivers(lines: DataFrame, segments: DataFrame) -> DataFrame:
         F.count_distinct("order").alias("orders"),
         F.coalesce(money(F.sum("lost")), F.lit(0.0)).alias("revenue_lost"),
     )
+
+
+def revenue_change_drivers(sales: DataFrame) -> DataFrame:
+    """What each product added to the change in revenue from one month with sales to the next.
+
+    The change of a product sold in both months is split into the effect of its units at the
+    earlier price, and the rest, which is the effect of the price.
+    """
+    dated = sales.where("invoicedate is not null")
+    month = (F.col("year") * 12 + F.col("month") - 1).alias("month")
+    sold = cut_lineage(dated.groupBy(month, "stockcode").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units")))
+    # A row per month, so the window is small. Months without a successor end the report.
+    months = sold.select("month").distinct().withColumn("next", F.lead("month").over(Window.orderBy("month")))
+    start = months.agg(F.min("month")).scalar()
+    # Each product's month counts once for itself and once as the month before the next one.
+    both = F.array(
+        F.struct(F.col("month").alias("period"), F.lit(False).alias("earlier")),
+        F.struct(F.col("next").alias("period"), F.lit(True).alias("earlier")),
+    )
+    sides = sold.join(F.broadcast(months), "month").select("stockcode", "revenue", "units", F.inline(both))
+    sides = sides.where(F.col("period") > start)
+
+    def total(value: str, earlier: bool) -> Column:
+        return F.sum(F.when(F.col("earlier") == earlier, F.col(value)))
+
+    pairs = sides.groupBy("period", "stockcode").agg(
+        total("revenue", True).alias("_before"), total("revenue", False).alias("_now"),
+        total("units", True).alias("_units_before"), total("units", False).alias("_units_now"),
+    )
+    kind = F.when(F.col("_before").isNull(), "new").when(F.col("_now").isNull(), "dropped").otherwise("kept")
+    filled = pairs.select(
+        _month_label(F.col("period")).alias("period"),
+        "stockcode",
+        kind.alias("kind"),
+        *(F.coalesce(money(F.col(c)), F.lit(0.0)).alias(name) for c, name in (("_before", "revenue_prev"), ("_now", "revenue"))),
+        *(F.coalesce(c, F.lit(0)).alias(name) for c, name in (("_units_before", "units_prev"), ("_units_now", "units"))),
+        money(F.coalesce("_now", F.lit(0)) - F.coalesce("_before", F.lit(0))).alias("change"),
+    )
+    volume = (F.col("units") - F.col("units_prev")) * F.col("revenue_prev") / F.col("units_prev")
+    volume = F.when(F.col("kind") == "kept", volume).otherwise(F.lit(0.0))
+    price = F.when(F.col("kind") == "kept", F.col("change") - F.col("volume_effect")).otherwise(F.lit(0.0))
+    return filled.withColumn("volume_effect", volume).withColumn("price_effect", price)
+
+
+def win_back_list(known: DataFrame, segments: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Customers who are now At Risk or Lost and once were among the best, the most valuable first.
+
+    ``favourite`` is the product on most of the customer's orders.
+    """
+    good = snapshots.where(F.col("segment").isin("Champions", "Loyal Customers"))
+    good = good.groupBy("customer_id").agg(F.max("period").alias("last_good_period"))
+    lapsed = segments.where(F.col("segment").isin("At Risk", "Lost")).join(good, "customer_id")
+    lapsed = cut_lineage(lapsed.select("customer_id", "segment", "recency", "monetary", "last_good_period"))
+    bought = goods(known).where("stockcode is not null").select("customer_id", "stockcode", "invoice")
+    bought = bought.join(lapsed.select("customer_id"), "customer_id", "left_semi").distinct()
+    orders = bought.groupBy("customer_id", "stockcode").agg((-F.count("*")).alias("orders"))
+    favourites = orders.groupBy("customer_id").agg(F.min(F.struct("orders", "stockcode"))["stockcode"].alias("favourite"))
+    ranked = with_row_number(lapsed.join(favourites, "customer_id", "left"), [F.desc("monetary"), "customer_id"], name="rank")
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"), "customer_id", "segment", "recency", "monetary", "last_good_period", "favourite"
+    )

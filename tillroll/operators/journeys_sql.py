@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from tillroll.operators.baskets_sql import GOODS_SQL
 from tillroll.operators.kpi_sql import MONTHLY_KPIS_BY_COUNTRY_SQL, POPULATIONS_SQL, pct_sql, rnd_sql
-from tillroll.operators.segments_sql import RFM_SEGMENTS_SQL
+from tillroll.operators.segments_sql import RFM_MONTHLY_SNAPSHOTS_SQL, RFM_SEGMENTS_SQL
 
 COHORT_RETENTION_SQL = f"""
 WITH {POPULATIONS_SQL},
@@ -49,3 +50,36 @@ SELECT segment, category, period, CAST(coalesce(sum(revenue) FILTER (NOT is_canc
        CAST(coalesce(sum(abs_revenue) FILTER (is_cancelled), 0) AS DOUBLE) AS revenue_lost
 FROM keyed GROUP BY CUBE (segment, category, period)
 """
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH {POPULATIONS_SQL},
+sold AS (SELECT strftime(invoicedate, '%Y-%m') AS period, stockcode, CAST(sum(revenue) AS DOUBLE) AS revenue,
+                CAST(sum(quantity) AS BIGINT) AS units
+         FROM sales WHERE invoicedate IS NOT NULL GROUP BY ALL),
+months AS (SELECT period, lag(period) OVER (ORDER BY period) AS prev FROM (SELECT DISTINCT period FROM sold)),
+before AS (SELECT m.period, stockcode, revenue, units FROM sold s JOIN months m ON s.period = m.prev),
+now AS (SELECT s.* FROM sold s JOIN months m ON s.period = m.period WHERE m.prev IS NOT NULL),
+pairs AS (SELECT period, stockcode,
+                 CASE WHEN b.units IS NULL THEN 'new' WHEN n.units IS NULL THEN 'dropped' ELSE 'kept' END AS kind,
+                 coalesce(b.revenue, 0) AS revenue_prev, coalesce(n.revenue, 0) AS revenue,
+                 coalesce(b.units, 0) AS units_prev, coalesce(n.units, 0) AS units
+          FROM before b FULL JOIN now n USING (period, stockcode))
+SELECT *, round(revenue - revenue_prev, 4) AS change,
+       CASE kind WHEN 'kept' THEN (units - units_prev) * revenue_prev / units_prev ELSE 0 END AS volume_effect,
+       CASE kind WHEN 'kept' THEN round(revenue - revenue_prev, 4) - (units - units_prev) * revenue_prev / units_prev
+            ELSE 0 END AS price_effect
+FROM pairs
+"""
+
+WIN_BACK_LIST_SQL = f"""
+WITH {POPULATIONS_SQL}, {GOODS_SQL},
+segments AS ({RFM_SEGMENTS_SQL}), snapshots AS ({RFM_MONTHLY_SNAPSHOTS_SQL}),
+good AS (SELECT customer_id, max(period) AS last_good_period FROM snapshots
+         WHERE segment IN ('Champions', 'Loyal Customers') GROUP BY customer_id),
+favourites AS (SELECT customer_id, stockcode AS favourite FROM goods GROUP BY customer_id, stockcode
+               QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(DISTINCT invoice) DESC, stockcode) = 1)
+SELECT CAST(row_number() OVER (ORDER BY monetary DESC, customer_id) AS INTEGER) AS rank, customer_id, segment, recency,
+       monetary, last_good_period, favourite
+FROM segments JOIN good USING (customer_id) LEFT JOIN favourites USING (customer_id)
+WHERE segment IN ('At Risk', 'Lost')
+"""

@@ -298,6 +298,16 @@ def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.revenue_drivers(cleaned_lines(spark, data_dir), _segments(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and dropped products, volume and price behind each month's change in revenue."""
+    return journeys.revenue_change_drivers(_sales(spark, data_dir))
+
+
+def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign list: good customers of the past who are now lapsing, with their favourite product."""
+    return journeys.win_back_list(_known(spark, data_dir), _segments(spark, data_dir), _snapshots(spark, data_dir))
+
+
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known customers before the last 90 days, whether they have bought since, and the risk predicted for them.
 
