@@ -22,8 +22,8 @@ from tillroll.llm.words import in_slices
 from tillroll.plans.store import store_table
 
 BUCKETS = 1 << 14
-#: Trigram counts are fitted on about this many labelled texts at most.
-MAX_TRAINING_TEXTS = 5_000
+#: Trigram counts are fitted on about this many labelled texts of each language at most.
+TEXTS_PER_LANGUAGE = 1_500
 #: Neighbouring trigrams repeat each other, so a long text counts as this many independent ones.
 INDEPENDENT_TRIGRAMS = 40
 SMOOTHING = 5.0
@@ -48,12 +48,18 @@ def visible_text(html: str) -> str:
 
 
 def fit_trigrams(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probability of each bucket in each, from a bounded sample of labelled texts."""
-    known = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text is not null and lang is not null"
-    )
-    share = int(1_000_000 * min(1.0, MAX_TRAINING_TEXTS / max(known.count(), 1)))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    """Languages and the log-probability of each bucket in each, from a bounded sample of labelled texts.
+
+    The sample is drawn per language by a hash of the row, so a rare language keeps all its texts
+    however large the table is, and copies of a text are drawn one by one.
+    """
+    row = F.xxhash64(*(F.col(f"`{name}`") for name, kind in texts.dtypes if "map<" not in kind and "variant" not in kind))
+    known = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), row.alias("row"))
+    known = known.where("text is not null and lang is not null")
+    # Stored, so that its few rows are sent to the texts and the texts stay where they are.
+    sizes = store_table(texts.sparkSession, known.groupBy("lang").agg(F.count("*").alias("texts")), "labelled-texts")
+    draw = F.pmod("row", F.lit(1_000_000)) * F.col("texts") < TEXTS_PER_LANGUAGE * 1_000_000
+    sample = known.join(sizes, "lang").where(draw).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}

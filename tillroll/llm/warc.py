@@ -19,23 +19,24 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordering import with_running_total
 from tillroll.plans.store import store_table
 
 #: Payloads under this size are never replaced by a reference to an equal one.
 MIN_REVISIT_BYTES = 1000
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 4 << 20
-#: Key ranges are cut along a histogram with this many bins.
-HISTOGRAM_BINS = 4096
 CAPTURE_DATE = "1970-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_BYTES = 1 << 20
+_FIRST_KEY = -(1 << 63)
 
 MANIFEST = "shard int, file string, temporary string, records long, compressed_bytes long"
 RECORD = "key long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long"
@@ -72,33 +73,31 @@ def mark_revisits(records: DataFrame) -> DataFrame:
 def assign_shards(records: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add the ``shard`` of each record: consecutive key ranges of about ``shard_bytes`` of payload.
 
-    A histogram of payload bytes over the span of the keys tells how many bytes come before
-    a record, evenly spread within a bin, so that a bin of any size is cut into as many
-    shards as it needs. A key with more than a shard of pages is counted on its own, behind
-    its bin, and its pages are spread by address and payload. The ranges depend on the data
-    alone and not on how Spark sampled or split it.
+    The bytes of all smaller keys, added up in exact key order, tell the shard of a key. So
+    the ranges are even however the keys are spread, and depend on the data alone, not on how
+    Spark sampled or split it. Tasks look a key up among the first keys of the shards, which
+    take 16 bytes for each ``shard_bytes`` of payload. A key with more than a shard of pages
+    fills several, and its pages are spread by address and payload. Rows without a key come first.
     """
-    low, high = records.agg(F.min("key"), F.max("key")).first()
-    low, high = low or 0, high or 0
-    width = (high - low) // HISTOGRAM_BINS + 1
-    size = F.sum(F.octet_length("payload") + 500).alias("bytes")
-    key = F.coalesce("key", F.lit(low))
-    heavy = records.groupBy(key.alias("heavy")).agg(size).where(F.col("bytes") > shard_bytes).select("heavy")
-    heavy = store_table(records.sparkSession, heavy, "heavy-keys")
-
-    offset = key - F.lit(low)
-    bin_ = F.floor(offset / F.lit(width))
-    alone = F.col("heavy").isNotNull()
-    placed = records.join(heavy, key == F.col("heavy"), "left").select(
-        *records.columns, bin_.alias("bin"), alone.alias("alone"), F.when(alone, key).otherwise(bin_).alias("part")
-    )
-    sizes = placed.groupBy("bin", "alone", "part").agg(size)
-    before = F.sum("bytes").over(Window.orderBy("bin", "alone", "part")) - F.col("bytes")
-    sizes = store_table(records.sparkSession, sizes.select("alone", "part", "bytes", before.alias("before")), "key-ranges")
+    spark = records.sparkSession
+    key = F.coalesce("key", F.lit(_FIRST_KEY))
+    sizes = records.groupBy(key.alias("place")).agg(F.sum(F.octet_length("payload") + 500).alias("bytes"))
+    sizes = with_running_total(sizes, ["place"], "bytes", name="upto")
+    sizes = sizes.select("place", "bytes", (F.col("upto") - F.col("bytes")).alias("before"))
+    sizes = store_table(spark, sizes, "key-bytes")
+    starts = sizes.groupBy(F.floor(F.col("before") / shard_bytes).alias("shard")).agg(F.min("place").alias("place"))
+    starts = starts.orderBy("place").toPandas()
+    first_keys, shards = starts.place.to_numpy(np.int64), starts.shard.to_numpy(np.int32)
+
+    @F.pandas_udf("int")
+    def look_up(places: pd.Series) -> pd.Series:
+        return pd.Series(shards[np.searchsorted(first_keys, places.to_numpy(np.int64), "right") - 1])
+
+    heavy = sizes.where(F.col("bytes") > shard_bytes)
     spread = F.pmod(F.xxhash64("url", "digest"), F.lit(1 << 20)) / F.lit(1 << 20)
-    within = F.when(F.col("alone"), spread).otherwise(offset % F.lit(width) / F.lit(width))
-    shard = F.floor((F.col("before") + F.col("bytes") * within) / F.lit(shard_bytes)).cast("int")
-    return placed.join(sizes, ["alone", "part"]).select(*records.columns, shard.alias("shard"))
+    own = F.floor((F.col("before") + F.col("bytes") * spread) / shard_bytes).cast("int")
+    placed = records.withColumn("shard", look_up(key)).join(F.broadcast(heavy), key == F.col("place"), "left")
+    return placed.select(*records.columns, F.coalesce(own, "shard").alias("shard"))
 
 
 @dataclass
@@ -188,6 +187,10 @@ class _RollingWriter:
 
 
 def _store_uri(folder: str) -> str:
+    """The folder as Arrow names it; Spark's names for S3 stores are not known there."""
+    for scheme in ("s3a://", "s3n://"):
+        if folder.startswith(scheme):
+            return "s3://" + folder.removeprefix(scheme)
     return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
 
