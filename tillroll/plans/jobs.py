@@ -19,7 +19,7 @@ from tillroll.operators import kpi as K
 from tillroll.operators import concentration as P
 from tillroll.operators import dashboard as B
 from tillroll.operators import distribution as V
-from tillroll.operators import journeys
+from tillroll.operators import forecast, journeys
 from tillroll.operators import profile as R
 from tillroll.operators import segments as G
 from tillroll.operators import stats as T
@@ -321,6 +321,19 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product in the last six weeks, beside what was to be expected before them.
+
+    Also publishes ``demand_errors``, how far this forecast and three simple ones were off, and
+    ``next_demand``, the units expected in the six weeks after the latest sale.
+    """
+    sales = _sales(spark, data_dir)
+    tested = store_table(spark, forecast.demand_forecast(sales), "demand_forecast")
+    publish_table(spark, forecast.forecast_errors(tested), "demand_errors")
+    publish_table(spark, forecast.demand_forecast(sales, 0).select("stockcode", "forecast"), "next_demand")
+    return tested.select("stockcode", "units_sold", "forecast")
+
+
 # Distributions and statistics
 
 
