@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -16,7 +17,7 @@ from tillroll.plans import jobs
 from tillroll.sources.drops import parse_drops
 from tillroll.sources.tables import read_invoice_lines
 from tillroll.streaming import ingest, kpis
-from tillroll.streaming.merge import CleanedLineStore
+from tillroll.streaming.merge import CleanedLineStore, _cleaned_with_raw
 from tillroll.streaming.snapshots import read_latest_snapshot
 
 
@@ -142,3 +143,10 @@ def test_merge_into_a_store_without_rows(spark):
     assert store.table().count() == 0
     store.merge(raw)
     assert_same_rows(store.table().toPandas(), C.clean_lines(raw).toPandas())
+
+
+def test_only_raw_lines_are_dealt_to_the_files_of_the_store(spark):
+    plan = _cleaned_with_raw(read_invoice_lines(spark, scale_dir("sf0.001")))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert re.findall(r"Exchange\s*\nInput \[(\d+)\][^\n]*\nArguments: rangepartitioning", plan) == ["8"]
