@@ -14,6 +14,8 @@ from conftest import assert_same_rows, scale_dir
 from tillroll.operators import clean as C
 from tillroll.operators import kpi as K
 from tillroll.plans import jobs
+from tillroll.plans.store import data_key
+from tillroll.session import output_path
 from tillroll.sources.drops import parse_drops
 from tillroll.sources.tables import read_invoice_lines
 from tillroll.streaming import ingest, kpis
@@ -145,6 +147,16 @@ def test_merge_into_a_store_without_rows(spark):
     assert_same_rows(store.table().toPandas(), C.clean_lines(raw).toPandas())
 
 
+def test_waiting_files_are_one_batch(spark, staged):
+    folder = tempfile.mkdtemp(prefix="tillroll-waiting-")
+    os.makedirs(f"{folder}/invoice_lines.parquet")
+    for f in os.listdir(staged):
+        os.link(os.path.join(staged, f), f"{folder}/invoice_lines.parquet/{f}")
+    got = jobs.stream_monthly_kpis(spark, folder).toPandas()
+    assert_same_rows(got, jobs.monthly_kpis(spark, folder).toPandas())
+    assert len(os.listdir(output_path(spark, "streams", "monthly_kpis", data_key(folder), "snapshots"))) == 1
+
+
 def test_only_raw_lines_are_dealt_to_the_files_of_the_store(spark):
     plan = _cleaned_with_raw(read_invoice_lines(spark, scale_dir("sf0.001")))._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
