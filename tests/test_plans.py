@@ -6,8 +6,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import scale_dir
+from tillroll.functions.dates import parse_invoice_time
 from tillroll.plans import jobs
 
 JVM_ONLY = [
@@ -50,3 +52,8 @@ def test_scan_is_pruned_and_filtered(spark):
 def test_top_k_per_slice_is_limited_before_the_shuffle(spark):
     plan = _plan(jobs.dashboard_products(spark, scale_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_times_are_cut_without_a_regular_expression_for_each_number(spark):
+    texts = spark.range(1).select(F.col("id").cast("string").alias("text"))
+    assert "split(" not in _plan(texts.select(parse_invoice_time(F.col("text")).alias("time")))
