@@ -1,10 +1,11 @@
-"""Cleaning long histories: whole invoices stay together."""
+"""Cleaning long histories: whole invoices stay together, and each text is cleaned once."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
 from tillroll import schema as S
 from tillroll.operators import clean as C
 
@@ -25,3 +26,14 @@ def test_lines_of_an_invoice_stay_together(raw):
     lines = C.clean_lines(raw).withColumn("part", F.spark_partition_id())
     found = lines.groupBy("invoice").agg(F.count("*").alias("lines"), F.count_distinct("part").alias("parts")).collect()
     assert len(found) == 40 and {(row.lines, row.parts) for row in found} == {(4, 1)}
+
+
+def test_looked_up_texts_equal_texts_cleaned_line_by_line(raw):
+    texts = C.cleaned_texts(raw)
+    assert texts.count() == 5
+    assert_same_rows(C.clean_lines(raw, texts=texts).toPandas(), C.clean_lines(raw).toPandas())
+
+
+def test_too_many_texts_are_not_looked_up(raw):
+    assert C.cleaned_texts(raw, most=4) is None
+    assert C.cleaned_texts(raw, most=5) is not None
