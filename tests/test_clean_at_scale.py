@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from test_plans import _plan
 from tillroll import schema as S
 from tillroll.operators import clean as C
+from tillroll.streaming.merge import _cleaned_with_raw
 
 
 @pytest.fixture()
@@ -37,3 +41,7 @@ def test_looked_up_texts_equal_texts_cleaned_line_by_line(raw):
 def test_too_many_texts_are_not_looked_up(raw):
     assert C.cleaned_texts(raw, most=4) is None
     assert C.cleaned_texts(raw, most=5) is not None
+
+
+def test_copies_of_stored_lines_meet_by_invoice(raw):
+    assert re.search(r"hashpartitioning\(invoice#\d+, \d+\)", _plan(_cleaned_with_raw(raw)))
