@@ -162,3 +162,23 @@ def test_only_raw_lines_are_dealt_to_the_files_of_the_store(spark):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert re.findall(r"Exchange\s*\nInput \[(\d+)\][^\n]*\nArguments: rangepartitioning", plan) == ["8"]
+
+
+def test_lines_are_shuffled_once_to_drop_copies_and_sort_them_by_month(spark):
+    raw = read_invoice_lines(spark, scale_dir("sf0.001"))
+    plan = _cleaned_with_raw(raw)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning"]
+
+
+def test_summary_facts_group_orders_before_they_are_split(spark):
+    lines = spark.createDataFrame(
+        [
+            (2021, 1, "1", "7", "Cup", False, "2.50"), (2021, 1, "1", "7", "Mug", False, "1.50"),
+            (2021, 2, "1", "7", "Cup", False, "3.00"), (2021, 2, "C2", "GUEST", "Cup", True, "-1.00"),
+            (None, None, "3", "GUEST", "Pot", False, "4.00"),
+        ],
+        "year int, month int, invoice string, customer_id string, description string, is_cancelled boolean, r string",
+    ).selectExpr("* except (r)", "cast(r as decimal(28,4)) as revenue", "abs(cast(r as decimal(28,4))) as abs_revenue", "1L as quantity")
+    facts = kpis.summary_facts(lines)
+    assert facts.where("kind = 'line'").count() == 3
+    assert_same_rows(kpis.finish_summary(facts).toPandas(), K.kpi_summary(lines).toPandas())
