@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import assert_same_rows, oracle_for, scale_dir
+from tillroll.operators import kpi as K
 from tillroll.operators import kpi_sql as Q
 from tillroll.plans import jobs
 
@@ -46,3 +49,19 @@ def test_matches_duckdb(spark, name, scale):
     got = getattr(jobs, name)(spark, folder).toPandas()
     want = oracle_for(folder).run(CASES[name])
     assert_same_rows(got, want)
+
+
+def test_product_orders_are_counted_from_a_narrow_shuffle(spark):
+    lines = spark.createDataFrame(
+        [
+            ("1", "A", "Red Cup", "Red", 2, 1.0), ("1", "A", "Red Cup", "Red", 3, 2.0), ("2", "A", "Red Cup", "Red", 1, None),
+            ("2", "A", None, "Red", 1, 4.0), (None, "B", "Mug", "Mug", 1, 5.0), ("3", "B", "Mug", None, 1, 5.0),
+        ],
+        "invoice string, stockcode string, description string, category string, quantity bigint, p double",
+    ).selectExpr("* except (p)", "cast(p as decimal(18,4)) as price", "cast(quantity * p as decimal(28,4)) as revenue")
+    sales = K.product_sales(lines)
+    plan = sales._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    by_invoice = re.findall(r"Exchange\s*\nInput \[(\d+)\][^\n]*\nArguments: hashpartitioning\(invoice#\d+, \d+\)", plan)
+    assert by_invoice == ["4"]
+    found = {(r.stockcode, r.description): (r.revenue, r.qty_sold, r.orders, r.avg_price) for r in sales.collect()}
+    assert found == {("A", "Red Cup"): (8.0, 6, 2, 1.5), ("A", None): (4.0, 1, 1, 4.0), ("B", "Mug"): (5.0, 1, 0, 5.0)}
