@@ -2,8 +2,8 @@
 
 A slice is a saved filter set: a period range, and lists of countries,
 categories and RFM segments (null means no filter). Slices are joined to the
-distinct combinations of those attributes, not to the lines, and every line
-then takes the ids of the slices that its combination passes. The views add
+distinct combinations of the values that they name, not to the lines, and every
+line then takes the ids of the slices that its combination passes. The views add
 up lines with the same slices before they copy them to each slice.
 """
 
@@ -22,6 +22,8 @@ from tillroll.operators.kpi import exact_mean, growth_pct
 from tillroll.session import cut_lineage
 
 LIST_FILTERS = {"countries": "country", "categories": "category", "segments": "_segment"}
+#: So many customers and their segments fit in the memory of every executor.
+MOST_CUSTOMERS = 5_000_000
 
 
 def normalised_slices(slices: DataFrame) -> DataFrame:
@@ -33,12 +35,14 @@ def normalised_slices(slices: DataFrame) -> DataFrame:
 def attach_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:
     """Add ``_segment`` (the customer's RFM segment, null for guests and unscored customers).
 
-    Guest lines, the hottest key, skip the join entirely; the rest join the
-    one-row-per-customer segment table.
+    Up to MOST_CUSTOMERS are sent to every task, so that the lines stay where they are. With more, guest
+    lines, the hottest key, skip the join entirely.
     """
     cols = lines.columns
-    guests = lines.where(F.col("customer_id") == S.GUEST).withColumn("_segment", F.lit(None).cast("string"))
     seg = segments.select("customer_id", F.col("segment").alias("_segment"))
+    if seg.count() <= MOST_CUSTOMERS:
+        return lines.join(F.broadcast(seg), "customer_id", "left").select(*cols, "_segment")
+    guests = lines.where(F.col("customer_id") == S.GUEST).withColumn("_segment", F.lit(None).cast("string"))
     others = lines.where(F.col("customer_id") != S.GUEST).join(seg, "customer_id", "left")
     return guests.select(*cols, "_segment").unionByName(others.select(*cols, "_segment"))
 
@@ -62,15 +66,21 @@ def passes_slice() -> Column:
 def tag_slices(lines: DataFrame, slices: DataFrame, segments: DataFrame) -> DataFrame:
     """Lines passing at least one saved slice, with ``_segment`` and the array ``_slice_ids`` of those slices.
 
-    The combinations grow with the catalogue and the months, not with the lines.
+    A value that no slice lists passes the same slices as a missing one. The combinations of the others
+    grow with the saved filters, not with the lines, and are sent to every task, so the lines stay where they are.
     """
-    keyed = attach_segments(lines, segments).withColumn("_period", _line_period())
+    slices = cut_lineage(normalised_slices(slices))
+    keyed = attach_segments(lines, segments).withColumn("_d_period", _line_period())
+    for field, column in LIST_FILTERS.items():
+        listed = slices.agg(F.array_distinct(F.flatten(F.collect_list(field)))).scalar()
+        keyed = keyed.withColumn(f"_d{column}", F.when(F.array_contains(listed, F.col(column)), F.col(column)))
+    keys = [f"_d{c}" for c in DIMENSIONS]
     # Stored first: the filters would otherwise move below the distinct, onto every line.
-    combinations = cut_lineage(keyed.select(*DIMENSIONS).distinct())
-    passed = combinations.join(normalised_slices(slices), passes_slice())
-    ids = passed.groupBy(*[F.col(c).alias(f"_d{c}") for c in DIMENSIONS]).agg(F.collect_set("slice_id").alias("_slice_ids"))
-    same = reduce(lambda a, b: a & b, [keyed[c].eqNullSafe(ids[f"_d{c}"]) for c in DIMENSIONS])
-    return keyed.join(ids, same).drop(*[f"_d{c}" for c in DIMENSIONS], "_period")
+    combinations = cut_lineage(keyed.select(*keys).distinct()).toDF(*DIMENSIONS)
+    passed = combinations.join(slices, passes_slice())
+    ids = passed.groupBy(*[F.col(c).alias(f"_k{c}") for c in DIMENSIONS]).agg(F.sort_array(F.collect_set("slice_id")).alias("_slice_ids"))
+    same = reduce(lambda a, b: a & b, [F.col(f"_d{c}").eqNullSafe(F.col(f"_k{c}")) for c in DIMENSIONS])
+    return keyed.join(F.broadcast(cut_lineage(ids)), same).select(*lines.columns, "_segment", "_slice_ids")
 
 
 def explode_slices(tagged: DataFrame) -> DataFrame:
