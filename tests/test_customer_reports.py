@@ -7,6 +7,7 @@ import datetime
 import pytest
 
 from conftest import assert_same_rows, oracle_for, scale_dir
+from test_plans import _plan
 from tillroll.operators import baskets, journeys
 from tillroll.operators import baskets_sql as B
 from tillroll.operators import journeys_sql as J
@@ -57,3 +58,13 @@ def test_return_finds_the_latest_strictly_earlier_sale(spark):
     assert sorted((r.invoice, r.is_refund, r.sale_invoice or "") for r in got) == [
         ("C1", True, "2"), ("C1", True, "2"), ("C2", False, ""), ("C3", False, ""), ("C4", False, ""),
     ]
+
+
+def test_subtotals_of_orders_are_counted_without_a_distinct_count(spark):
+    rows = [("7", "1", False, "Mug", 2022, 1, 2, 2), ("7", "1", False, "Jug", 2022, 1, 3, 3), ("7", "C2", True, "Mug", 2022, 1, -2, 2)]
+    schema = "customer_id string, invoice string, is_cancelled boolean, category string, year int, month int, revenue int, abs_revenue int"
+    segments = spark.createDataFrame([("7", "Lost")], "customer_id string, segment string")
+    report = journeys.revenue_drivers(spark.createDataFrame(rows, schema), segments)
+    assert "count(distinct" not in _plan(report)
+    found = {(r.segment, r.category, r.period): (r.revenue, r.orders, r.revenue_lost) for r in report.collect()}
+    assert found[None, None, None] == found["Lost", None, "2022-01"] == (5.0, 1, 2.0) and found[None, "Mug", None] == (2.0, 1, 2.0)

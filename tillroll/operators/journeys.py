@@ -99,11 +99,18 @@ def revenue_drivers(lines: DataFrame, segments: DataFrame) -> DataFrame:
         F.when(~F.col("is_cancelled"), F.col("revenue")).alias("revenue"),
         F.when(F.col("is_cancelled"), F.col("abs_revenue")).alias("lost"),
     )
-    return keyed.cube(*dimensions).agg(
-        F.coalesce(money(F.sum("revenue")), F.lit(0.0)).alias("revenue"),
-        F.count_distinct("order").alias("orders"),
-        F.coalesce(money(F.sum("lost")), F.lit(0.0)).alias("revenue_lost"),
+    sums = keyed.cube(*dimensions).agg(
+        F.coalesce(money(F.sum("revenue")), F.lit(0.0)).alias("revenue"), F.coalesce(money(F.sum("lost")), F.lit(0.0)).alias("revenue_lost")
     )
+    # An order is in one task with all subtotals it counts for, so that only their counts are shuffled.
+    subtotals = [()]
+    for name in dimensions:
+        subtotals = [(*chosen, part) for chosen in subtotals for part in (F.col(name), F.lit(None).cast("string"))]
+    subtotals = F.array(*[F.struct(*[part.alias(f"_{name}") for part, name in zip(chosen, dimensions)]) for chosen in subtotals])
+    ordered = keyed.where("order is not null").select("order", *dimensions).repartition("order")
+    counts = ordered.select("order", F.inline(subtotals)).distinct().groupBy(*[f"_{name}" for name in dimensions]).agg(F.count("*").alias("orders"))
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in dimensions]
+    return sums.join(counts, same, "left").select(*dimensions, "revenue", F.coalesce("orders", F.lit(0)).alias("orders"), "revenue_lost")
 
 
 def revenue_change_drivers(sales: DataFrame) -> DataFrame:
