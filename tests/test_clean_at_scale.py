@@ -45,3 +45,8 @@ def test_too_many_texts_are_not_looked_up(raw):
 
 def test_copies_of_stored_lines_meet_by_invoice(raw):
     assert re.search(r"hashpartitioning\(invoice#\d+, \d+\)", _plan(_cleaned_with_raw(raw)))
+
+
+def test_more_lines_are_dealt_to_more_tasks(raw):
+    assert C.clean_lines(raw, lines=20 * C.LINES_PER_TASK).rdd.getNumPartitions() == 20
+    assert_same_rows(C.clean_lines(raw, lines=20 * C.LINES_PER_TASK).toPandas(), C.clean_lines(raw).toPandas())
